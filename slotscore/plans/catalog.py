@@ -20,13 +20,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotscore import config
+from slotscore import config, session
 from slotscore.functions import scalars, timeslots
 from slotscore.operators import aggregates, grain, product_gate
 from slotscore.operators.joins import join_orders_reviews as _join_orders_reviews
-from slotscore.plans import facts
+from slotscore.plans import facts, job, reports
 from slotscore.plans.labelled import label_orders
-from slotscore.schemas import KEYS, SCORES, SLOT_FACT_SCHEMA
+from slotscore.schemas import KEYS, OPTION_FACT_SCHEMA, PRODUCT_FACT_SCHEMA, SCORES, SLOT_FACT_SCHEMA
+from slotscore.sinks.parquet_table import ParquetFactTable, seed_table
 from slotscore.sources import readers
 
 COUNTRY = "AR"
@@ -405,3 +406,146 @@ def agg_refresh_cutoff(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
         one = df.agg(F.min("date").alias("cutoff")).select(F.lit(name).alias("fact"), "cutoff")
         out = one if out is None else out.unionByName(one)
     return out
+
+
+# ---------------------------------------------------------------- reports
+
+
+def ops_scores_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily orders and stars per branch, per brand and per country."""
+    return reports.scores_by_level(fact_slot(spark, data_dir))
+
+
+def product_coeff_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 10th-50th percentiles of days per review across products."""
+    return reports.coeff_percentiles(review_coeff(spark, data_dir))
+
+
+def rating_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the scope's review rows per rating type."""
+    reviews = readers.scan_reviews(spark, table_path(data_dir, "reviews"), COUNTRY, config.DEFAULT_REVIEW_APP)
+    return reports.rating_type_share(reviews)
+
+
+# ------------------------------------------------------------ saves and runs
+#
+# These queries save into copies of the stored fact tables, made in a fresh
+# folder under the session's shared work folder, and return the resulting
+# table contents (or the run summary).  The stored tables in ``data_dir``
+# are only read.
+
+STORED_TABLES = {
+    "slot": "slot_fact_store",
+    "option": "option_fact_store",
+    "product": "product_fact_store",
+}
+
+SCOPE = {"country": COUNTRY, "app": config.resolve_app(APP)[1]}
+
+
+def working_copies(spark: SparkSession, data_dir: str, names=job.FACT_ORDER) -> dict[str, str]:
+    """Copy the stored fact tables into the table layout in a fresh folder."""
+    root = session.new_work_dir(spark, "facts")
+    paths = {}
+    for name in names:
+        stored = spark.read.schema(job.FACT_SCHEMAS[name]).parquet(table_path(data_dir, STORED_TABLES[name]))
+        paths[name] = f"{root}/{STORED_TABLES[name]}"
+        seed_table(ParquetFactTable(spark, paths[name], job.FACT_SCHEMAS[name]), stored)
+    return paths
+
+
+def _slot_table(spark, data_dir) -> ParquetFactTable:
+    return ParquetFactTable(spark, working_copies(spark, data_dir, ["slot"])["slot"], SLOT_FACT_SCHEMA)
+
+
+def sink_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slot table after replacing the AR/RP scope by the history batch."""
+    table = _slot_table(spark, data_dir)
+    table.replace(fact_slot(spark, data_dir), SCOPE)
+    return table.read()
+
+
+def sink_replace_unscoped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slot table after replacing all of it by the history batch."""
+    table = _slot_table(spark, data_dir)
+    table.replace(fact_slot(spark, data_dir), None)
+    return table.read()
+
+
+def sink_append(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The slot table after appending the incremental batch."""
+    table = _slot_table(spark, data_dir)
+    table.append(fact_slot_recent(spark, data_dir, as_of))
+    return table.read()
+
+
+def sink_refresh_from_date(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The slot table after refreshing the AR/RP scope from the batch's earliest date."""
+    table = _slot_table(spark, data_dir)
+    table.refresh_from_date(fact_slot_recent(spark, data_dir, as_of), SCOPE)
+    return table.read()
+
+
+def sink_refresh_unscoped(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The slot table after refreshing every scope from the batch's earliest date."""
+    table = _slot_table(spark, data_dir)
+    table.refresh_from_date(fact_slot_recent(spark, data_dir, as_of), None)
+    return table.read()
+
+
+def save_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The option table after a history save of the option fact."""
+    path = working_copies(spark, data_dir, ["option"])["option"]
+    table = ParquetFactTable(spark, path, OPTION_FACT_SCHEMA)
+    table.replace(fact_options(spark, data_dir), SCOPE)
+    return table.read()
+
+
+def option_fact_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The option table after an incremental save of the option fact."""
+    path = working_copies(spark, data_dir, ["option"])["option"]
+    table = ParquetFactTable(spark, path, OPTION_FACT_SCHEMA)
+    table.refresh_from_date(fact_options_recent(spark, data_dir, as_of), SCOPE)
+    return table.read()
+
+
+def product_fact_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The product table after an incremental save of the product fact."""
+    path = working_copies(spark, data_dir, ["product"])["product"]
+    table = ParquetFactTable(spark, path, PRODUCT_FACT_SCHEMA)
+    table.refresh_from_date(fact_products_recent(spark, data_dir, as_of), SCOPE)
+    return table.read()
+
+
+def _job_inputs(data_dir: str) -> job.JobInputs:
+    return job.JobInputs(table_path(data_dir, "order_detail"), table_path(data_dir, "reviews"))
+
+
+def ops_facts_history_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of a history run of the whole job for AR/RP."""
+    tables = working_copies(spark, data_dir)
+    params = config.RunParams(country=COUNTRY, app=APP, history=True)
+    return job.run_facts_job(spark, _job_inputs(data_dir), tables, params)
+
+
+def ops_facts_incremental_run(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Summary of an incremental run of the whole job for AR/RP."""
+    tables = working_copies(spark, data_dir)
+    params = config.RunParams(country=COUNTRY, app=APP, history=False, as_of=_as_of(as_of))
+    return job.run_facts_job(spark, _job_inputs(data_dir), tables, params)
+
+
+def ops_facts_rerun_after_stop(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The slot table after an incremental run that stopped once the slot
+    table was saved, followed by a full re-run."""
+    tables = working_copies(spark, data_dir)
+    params = config.RunParams(country=COUNTRY, app=APP, history=False, as_of=_as_of(as_of))
+    job.run_facts_job(spark, _job_inputs(data_dir), tables, params, only=["slot"])
+    job.run_facts_job(spark, _job_inputs(data_dir), tables, params)
+    return ParquetFactTable(spark, tables["slot"], SLOT_FACT_SCHEMA).read()
+
+
+def ops_facts_all_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slot facts of every country and app, from one history run over all scopes."""
+    tables = working_copies(spark, data_dir)
+    return job.run_all_scopes(spark, _job_inputs(data_dir), tables)["slot"]
