@@ -29,6 +29,7 @@ from slotscore.plans.labelled import label_orders
 from slotscore.schemas import KEYS, OPTION_FACT_SCHEMA, PRODUCT_FACT_SCHEMA, SCORES, SLOT_FACT_SCHEMA
 from slotscore.sinks.parquet_table import ParquetFactTable, seed_table
 from slotscore.sources import readers
+from slotscore.streaming import fact_streams
 
 COUNTRY = "AR"
 APP = "RP"
@@ -549,3 +550,38 @@ def ops_facts_all_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slot facts of every country and app, from one history run over all scopes."""
     tables = working_copies(spark, data_dir)
     return job.run_all_scopes(spark, _job_inputs(data_dir), tables)["slot"]
+
+
+# -------------------------------------------------------------- streams
+
+
+def _stream_fact(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    root = session.new_work_dir(spark, f"{kind}-stream")
+    # A glob, so that a table stored as one file streams like a folder of files.
+    query = fact_streams.start_fact_stream(
+        spark,
+        table_path(data_dir, "order_detail") + "*",
+        table_path(data_dir, "reviews") + "*",
+        f"{root}/table",
+        f"{root}/checkpoint",
+        kind,
+        config.RunParams(country=COUNTRY, app=APP),
+    )
+    query.awaitTermination()
+    return fact_streams.read_fact(spark, f"{root}/table", kind)
+
+
+def slot_fact_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slot fact kept current by a streaming job over both inputs, after it
+    has consumed every row available."""
+    return _stream_fact(spark, data_dir, "slot")
+
+
+def option_fact_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Option fact kept current by a streaming job, after all rows arrived."""
+    return _stream_fact(spark, data_dir, "option")
+
+
+def product_fact_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gated product fact over the rows kept by a streaming job."""
+    return _stream_fact(spark, data_dir, "product")

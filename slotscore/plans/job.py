@@ -176,7 +176,7 @@ def run_all_scopes(
     """History run for every (country, app) of the order lines.
 
     The facts of all scopes are computed in one pass and staged once per
-    table; each scope then replaces only its own rows.  Returns the staged
+    table; each scope then replaces only its own rows.  Returns the saved
     facts, app set to each scope's tag.
     """
     params = params or config.RunParams()
@@ -185,8 +185,5 @@ def run_all_scopes(
     out = {}
     for name in FACT_ORDER:
         table = ParquetFactTable(spark, tables[name], FACT_SCHEMAS[name])
-        staged = table.stage_all(built[name])
-        for scope in staged.select("country", "app").distinct().collect():
-            table.replace_staged(staged, scope.asDict())
-        out[name] = staged
+        out[name] = table.replace_scopes(built[name])
     return out

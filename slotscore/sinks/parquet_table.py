@@ -144,9 +144,9 @@ class ParquetFactTable:
         fields = [f for f in self.schema.fields if f.name not in SCOPE_COLUMNS]
         self.spark.createDataFrame([], T.StructType(fields)).write.mode("overwrite").parquet(path)
 
-    @staticmethod
-    def _visible(staged: DataFrame) -> DataFrame:
-        return staged.select(*[c for c in staged.columns if c != MONTH_COLUMN])
+    def visible(self, staged: DataFrame) -> DataFrame:
+        """Staged or stored rows as the fact's columns, in declared order."""
+        return staged.select(*self.schema.fieldNames())
 
     # ------------------------------------------------------------- saves
 
@@ -156,22 +156,39 @@ class ParquetFactTable:
         items = _scope_items(scope)
         staged = self._stage(batch, items, "batch")
         self._publish(staged, items, dynamic=False)
-        return self._visible(staged)
+        return self.visible(staged)
 
-    def stage_all(self, batch: DataFrame) -> DataFrame:
-        """Stage a batch that spans several scopes, for per-scope replaces."""
-        return self._stage(batch, [], "all_scopes")
+    def replace_scopes(self, batch: DataFrame) -> DataFrame:
+        """Replace, for every (country, app) scope present in the batch, the
+        stored rows of that scope by the batch's; other scopes stay.
 
-    def replace_staged(self, staged: DataFrame, scope: Mapping[str, str]) -> None:
-        """Replace one scope from rows staged by :meth:`stage_all`."""
-        items = _scope_items(scope)
-        self._publish(staged.where(_in_scope(items)), items, dynamic=False)
+        One dynamic overwrite swaps in the batch's months, and stored months
+        of those scopes that the batch lacks are emptied, which together equal
+        one scoped replace per scope.
+        """
+        staged = self._stage(batch, [], "all_scopes")
+        keys = list(PARTITION_COLUMNS)
+        scopes = staged.select(*SCOPE_COLUMNS).distinct()
+        stale = []
+        if self.exists():
+            stale = (
+                self._read_stored()
+                .select(*keys)
+                .distinct()
+                .join(scopes, on=list(SCOPE_COLUMNS), how="left_semi")
+                .join(staged.select(*keys).distinct(), on=keys, how="left_anti")
+                .collect()
+            )
+        self._publish(staged, [], dynamic=True)
+        for row in stale:
+            self._empty_partition(row.asDict())
+        return self.visible(staged)
 
     def append(self, batch: DataFrame) -> DataFrame:
         """Add the batch's rows; nothing stored is removed."""
         staged = self._stage(batch, [], "append")
         _partitioned_write(staged, PARTITION_COLUMNS).mode("append").parquet(self.path)
-        return self._visible(staged)
+        return self.visible(staged)
 
     def refresh_from_date(self, batch: DataFrame, scope: Mapping[str, str] | None = None) -> DataFrame:
         """Replace the scope's stored rows dated on or after the batch's
@@ -181,10 +198,10 @@ class ParquetFactTable:
         staged = self._stage(batch, items, "batch")
         cutoff = staged.agg(F.min("date")).first()[0]
         if cutoff is None:
-            return self._visible(staged)
+            return self.visible(staged)
         if not self.exists():
             self._publish(staged, items, dynamic=True)
-            return self._visible(staged)
+            return self.visible(staged)
         first_month = cutoff.strftime("%Y-%m")
         stored = self._read_stored().where(_in_scope(items) & (F.col(MONTH_COLUMN) >= F.lit(first_month)))
         kept = stored.where(F.col("date") < F.lit(cutoff))
@@ -199,7 +216,41 @@ class ParquetFactTable:
         self._publish(tail, items, dynamic=True)
         for row in stale:
             self._empty_partition(row.asDict())
-        return self._visible(staged)
+        return self.visible(staged)
+
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str], present: str = "present") -> None:
+        """Apply absolute per-key changes: a row whose ``present`` is true
+        replaces the stored row with the same ``keys`` (or is added); one whose
+        ``present`` is false removes it.  Only the months holding a changed
+        key are rewritten.  Applying the same changes twice changes nothing
+        more."""
+        path = self._staging_path([], "upsert_changes")
+        _partitioned_write(_with_month(changes), PARTITION_COLUMNS).mode("overwrite").parquet(path)
+        change_schema = T.StructType([*changes.schema.fields, T.StructField(MONTH_COLUMN, T.StringType())])
+        staged = self.spark.read.schema(change_schema).parquet(path)
+        parts = list(PARTITION_COLUMNS)
+        touched = staged.select(*parts).distinct().collect()
+        if not touched:
+            return
+        new_rows = staged.where(F.col(present)).drop(present)
+        if self.exists():
+            in_touched = F.lit(False)
+            for row in touched:
+                in_touched = in_touched | (
+                    (F.col("country") == row["country"])
+                    & (F.col("app") == row["app"])
+                    & (F.col(MONTH_COLUMN) == row[MONTH_COLUMN])
+                )
+            stored = self._read_stored().where(in_touched)
+            kept = stored.join(staged.select(*keys), on=list(keys), how="left_anti")
+            new_rows = kept.unionByName(new_rows)
+        tail = self._stage(new_rows.select(*self.schema.fieldNames()), [], "upsert_tail")
+        remaining = {tuple(r) for r in tail.select(*parts).distinct().collect()}
+        self._publish(tail, [], dynamic=True)
+        for row in touched:
+            if tuple(row) not in remaining:
+                self._empty_partition(row.asDict())
 
 
 def seed_table(table: ParquetFactTable, rows: DataFrame) -> ParquetFactTable:
