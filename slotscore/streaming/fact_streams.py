@@ -30,10 +30,12 @@ the pre-gate product rows and the gate is applied when the fact is read.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +92,8 @@ DELTA_SCHEMA = T.StructType(
     ]
 )
 
+DELTA_COLUMNS = DELTA_SCHEMA.fieldNames()
+
 STATE_SCHEMA = T.StructType([T.StructField("lines", T.StringType()), T.StructField("reviews", T.StringType())])
 
 FACT_SCHEMAS = {"slot": SLOT_FACT_SCHEMA, "option": OPTION_FACT_SCHEMA, "product": PRODUCT_FACT_SCHEMA}
@@ -157,7 +161,7 @@ def review_events(reviews: DataFrame, kind: str, country: str, review_app: str)
 # ---------------------------------------------------------- per-order state
 
 
-def _contribution(kind: str, keyed_by_order: bool, lines: set, reviews: set) -> Counter:
+def _contribution(kind: str, lines: set, reviews: set) -> Counter:
     """Grain rows an order contributes: (line tuple, review tuple, counted)."""
     rows = Counter()
     if kind == "option":
@@ -174,25 +178,29 @@ def _contribution(kind: str, keyed_by_order: bool, lines: set, reviews: set) ->
     return rows
 
 
-def _delta_frame(kind: str, keyed_by_order: bool, old: Counter, new: Counter) -> pd.DataFrame:
-    out = []
-    for grain_row, sign in ((r, 1) for r in new - old):
-        out.append((grain_row, sign))
-    for grain_row, sign in ((r, -1) for r in old - new):
-        out.append((grain_row, sign))
+def _delta_frame(keyed_by_order: bool, old: Counter, new: Counter) -> pd.DataFrame:
+    """Signed grain rows: +1 for rows of ``new`` not in ``old``, -1 for the reverse.
+
+    Built as one object array (a single pandas block), which is several times
+    cheaper per call than column-wise construction.
+    """
     records = []
-    for (line, review), sign in out:
-        option = review[0] if review is not None else None
-        stars = review[1:] if review is not None else (None,) * len(SCORES)
-        rec = dict(zip(LINE_FIELDS, line))
-        rec["date"] = pd.Timestamp(rec["date"]).date()
-        rec["score_option"] = option
-        rec["d_rows"] = sign
-        rec["d_orders"] = sign if keyed_by_order else 0
-        for s, v in zip(SCORES, stars):
-            rec[f"d_{s}"] = sign * int(v) if v is not None else 0
-        records.append(rec)
-    return pd.DataFrame.from_records(records, columns=DELTA_SCHEMA.fieldNames())
+    for rows, sign in ((new - old, 1), (old - new, -1)):
+        for line, review in rows:
+            option = review[0] if review is not None else None
+            stars = review[1:] if review is not None else (None,) * len(SCORES)
+            records.append(
+                (
+                    *line[:4],
+                    dt.date.fromisoformat(line[4]),
+                    *line[5:],
+                    option,
+                    sign,
+                    sign if keyed_by_order else 0,
+                    *[sign * v if v is not None else 0 for v in stars],
+                )
+            )
+    return pd.DataFrame(np.array(records, dtype=object).reshape(len(records), len(DELTA_COLUMNS)), columns=DELTA_COLUMNS)
 
 
 def _order_state_fn(kind: str):
@@ -204,17 +212,20 @@ def _order_state_fn(kind: str):
             reviews = {tuple(x) for x in json.loads(stored_reviews)}
         else:
             lines, reviews = set(), set()
-        old = _contribution(kind, keyed_by_order, lines, reviews)
+        old = _contribution(kind, lines, reviews)
         for pdf in batches:
-            for row in pdf.to_dict("records"):
-                if row["side"] == "L":
-                    lines.add(tuple(_plain(c, row[c]) for c in LINE_FIELDS))
+            side = pdf["side"].tolist()
+            line_cols = [[_plain(c, v) for v in pdf[c].tolist()] for c in LINE_FIELDS]
+            review_cols = [[_plain(c, v) for v in pdf[c].tolist()] for c in REVIEW_FIELDS]
+            for i, which in enumerate(side):
+                if which == "L":
+                    lines.add(tuple(col[i] for col in line_cols))
                 else:
-                    reviews.add(tuple(_plain(c, row[c]) for c in REVIEW_FIELDS))
-        new = _contribution(kind, keyed_by_order, lines, reviews)
+                    reviews.add(tuple(col[i] for col in review_cols))
+        new = _contribution(kind, lines, reviews)
         state.update((json.dumps(sorted(lines, key=repr)), json.dumps(sorted(reviews, key=repr))))
         if old != new:
-            yield _delta_frame(kind, keyed_by_order, old, new)
+            yield _delta_frame(keyed_by_order, old, new)
 
     return update
 
