@@ -417,6 +417,11 @@ def ops_scores_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.scores_by_level(fact_slot(spark, data_dir))
 
 
+def ops_scores_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily orders and stars over all branches and brands."""
+    return reports.scores_overall(fact_slot(spark, data_dir))
+
+
 def product_coeff_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 10th-50th percentiles of days per review across products."""
     return reports.coeff_percentiles(review_coeff(spark, data_dir))

@@ -38,6 +38,12 @@ def scores_by_level(slot_fact: DataFrame) -> DataFrame:
     return agg.select(level.alias("level"), member.alias("member"), "date", *LEVEL_MEASURES)
 
 
+def scores_overall(slot_fact: DataFrame) -> DataFrame:
+    """Daily slot-fact totals over every branch and brand (the dashboard's
+    all-together level)."""
+    return slot_fact.groupBy("date").agg(*[F.sum(m).cast("bigint").alias(m) for m in LEVEL_MEASURES])
+
+
 def coeff_percentiles(coeffs: DataFrame, percentiles=GATE_PERCENTILES, accuracy: int = 10000) -> DataFrame:
     """Approximate percentiles of non-null ``coeff`` (days per review).
 
