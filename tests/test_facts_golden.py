@@ -42,7 +42,6 @@ def test_option_fact(folder, spark):
 
 
 def test_product_rows_before_and_after_gate(folder, spark):
-    before = catalog.semi_join_products  # the gated rows
     pre = catalog.agg_scores_by_product(spark, folder).withColumn(
         "n_reviews", F.col("score_1") + F.col("score_2") + F.col("score_3") + F.col("score_4") + F.col("score_5")
     )
@@ -54,7 +53,7 @@ def test_product_rows_before_and_after_gate(folder, spark):
         (dt.date(2024, 1, 5), "weekend_05 - Dinner", "Fries", 1, 0, 0, 0, 1, 2),
         (dt.date(2024, 1, 8), "week_01 - Early", "Burger", 0, 0, 0, 0, 0, 0),
     ]
-    assert before(spark, folder).count() == 0
+    assert catalog.semi_join_products(spark, folder).count() == 0
     assert catalog.fact_products(spark, folder).count() == 0
 
 
