@@ -17,8 +17,7 @@ def join_orders_reviews(lines: DataFrame, reviews: DataFrame) -> DataFrame:
     return lines.join(reviews.select("order_id", *review_cols), on="order_id", how="left")
 
 
-def semi_join_products(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Fact rows whose product_name is among ``products``; never repeats a row."""
-    return fact.join(products.select("product_name"), on="product_name", how="left_semi").select(
-        *fact.columns
-    )
+def semi_join_products(fact: DataFrame, products: DataFrame, key=("product_name",)) -> DataFrame:
+    """Fact rows whose product (``key`` columns) is among ``products``;
+    never repeats a row."""
+    return fact.join(products.select(*key), on=list(key), how="left_semi").select(*fact.columns)

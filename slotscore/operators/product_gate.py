@@ -21,10 +21,16 @@ from slotscore.config import GATE_MIN_DAYS_PER_REVIEW, GATE_MIN_REVIEWS_EXCLUSIV
 from slotscore.functions.scalars import review_coeff
 from slotscore.operators.joins import semi_join_products
 
+PRODUCT_KEY = ("product_name",)
 
-def agg_product_stats(product_rows: DataFrame) -> DataFrame:
-    """product_name, total n_reviews and days_product (last minus first date)."""
-    return product_rows.groupBy("product_name").agg(
+
+def agg_product_stats(product_rows: DataFrame, key=PRODUCT_KEY) -> DataFrame:
+    """product_name, total n_reviews and days_product (last minus first date).
+
+    ``key`` names the columns that identify a product; a run over several
+    scopes adds the scope columns so that each scope is gated on its own.
+    """
+    return product_rows.groupBy(*key).agg(
         F.sum("n_reviews").cast("bigint").alias("n_reviews"),
         F.datediff(F.max("date"), F.min("date")).alias("days_product"),
     )
@@ -66,9 +72,10 @@ def gate_products(
     product_rows: DataFrame,
     min_days_per_review: float = GATE_MIN_DAYS_PER_REVIEW,
     min_reviews_exclusive: int = GATE_MIN_REVIEWS_EXCLUSIVE,
+    key=PRODUCT_KEY,
 ) -> DataFrame:
     """Rows of the products that pass the gate, zero-review rows included."""
     passing = filter_product_gate(
-        add_review_coeff(agg_product_stats(product_rows)), min_days_per_review, min_reviews_exclusive
+        add_review_coeff(agg_product_stats(product_rows, key)), min_days_per_review, min_reviews_exclusive
     )
-    return semi_join_products(product_rows, passing)
+    return semi_join_products(product_rows, passing, key)

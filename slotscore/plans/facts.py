@@ -226,26 +226,11 @@ def product_fact(
     """
     carry = ("app_tag",) if group_app else ()
     rows = product_rows(lines, reviews, match_on=match_on, carry=carry)
-    if group_app:
-        gated = _gate_per_tag(rows, min_days_per_review, min_reviews_exclusive)
-    else:
-        gated = gate_products(rows, min_days_per_review, min_reviews_exclusive)
+    key = ("country", "app_tag", "product_name") if group_app else ("product_name",)
+    gated = gate_products(rows, min_days_per_review, min_reviews_exclusive, key)
     return _finish(gated, PRODUCT_FACT_SCHEMA, _app_value(app_tag, group_app))
 
 
-def _gate_per_tag(rows: DataFrame, min_days: float, min_reviews: int) -> DataFrame:
-    """The product gate with (country, app_tag, product_name) as the product key."""
-    stats = rows.groupBy("country", "app_tag", "product_name").agg(
-        F.sum("n_reviews").alias("n_reviews"),
-        F.datediff(F.max("date"), F.min("date")).alias("days_product"),
-    )
-    passing = stats.where(
-        (F.try_divide(F.col("days_product").cast("double"), F.col("n_reviews").cast("double")) >= F.lit(float(min_days)))
-        & (F.col("n_reviews") > F.lit(int(min_reviews)))
-    ).select("country", "app_tag", "product_name")
-    return rows.join(passing, on=["country", "app_tag", "product_name"], how="left_semi")
-
-
 def product_rows_full(lines: DataFrame, reviews: DataFrame) -> DataFrame:
     """Pre-gate product rows with the full twelve keys and n_reviews."""
     rows = decorate_keys(product_rows(lines, reviews))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotscore.schemas import SCORES
@@ -64,9 +64,9 @@ def coeff_percentiles(coeffs: DataFrame, percentiles=GATE_PERCENTILES, accuracy:
 def rating_type_share(reviews: DataFrame) -> DataFrame:
     """Rows and share of all rows per rating type (null is its own type).
 
-    The share divides by the total over the aggregated rows, one per rating
-    type, so the single-partition window sees only that handful of rows.
+    The total is a scalar subquery (a separate two-phase global count), so
+    no step gathers rows into one partition and nothing is cross-joined.
     """
     counts = reviews.groupBy("rating_type").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
-    total = F.sum("n_rows").over(Window.partitionBy())
+    total = reviews.agg(F.count(F.lit(1))).scalar()
     return counts.select("rating_type", "n_rows", (F.col("n_rows") / total).cast("double").alias("share"))
