@@ -5,7 +5,9 @@ A run's scope (one country and app tag) is one folder and a month of order
 dates is one partition inside it, so a refresh rewrites only the months it
 touches, readers prune by scope and month, and a partition holds a month of
 rows rather than a day's handful.  ``year_month`` is derived from ``date``
-and is not part of the fact's columns.
+and is not part of the fact's columns.  A table kept by a stream can use
+day partitions (``order_day=<yyyy-MM-dd>``) instead, so that each
+micro-batch rewrites only the days it changes.
 
 Every save first writes what it will publish to a staging folder beside the
 table (``<table>_staging/<scope>``, replaced by the next save of the same
@@ -16,11 +18,13 @@ through Spark's own overwrite modes:
 * replace: the scope folder (or the whole table, unscoped) is overwritten
   from the staged batch;
 * append: the staged batch is added;
-* refresh from date: with cutoff = the batch's earliest date, the staged
-  "tail" (stored rows of the cutoff's month dated before the cutoff, plus
-  the batch) is swapped in with dynamic partition overwrite, which writes the
-  months aside and moves them in at commit; stored months after the cutoff
-  that the tail lacks are overwritten with no rows.
+* refresh from date: with cutoff = the batch's earliest date, the "tail"
+  (stored rows of the cutoff's period dated before the cutoff, plus the
+  staged batch) is swapped in with dynamic partition overwrite, which writes
+  the periods aside and moves them in only at commit; stored periods after
+  the cutoff that the tail lacks are overwritten with no rows;
+* upsert (for streams): the periods holding changed keys are rewritten the
+  same way.
 
 Every step is a function of the batch and the rows before the cutoff, which
 no step changes, so re-running a save after a failure converges to the same
@@ -39,8 +43,14 @@ from pyspark.sql import types as T
 from slotscore.functions.scalars import cast_to_schema
 
 SCOPE_COLUMNS = ("country", "app")
-MONTH_COLUMN = "year_month"
-PARTITION_COLUMNS = (*SCOPE_COLUMNS, MONTH_COLUMN)
+
+# Period partitions: name of the derived column, its date format and the
+# matching Python format.  Month suits tables rewritten by runs; day suits a
+# stream, whose upserts then rewrite only the days they touch.
+PERIODS = {
+    "month": ("year_month", "yyyy-MM", "%Y-%m"),
+    "day": ("order_day", "yyyy-MM-dd", "%Y-%m-%d"),
+}
 _SAFE_VALUE = re.compile(r"^[A-Za-z0-9_.-]+$")
 
 
@@ -59,10 +69,6 @@ def _in_scope(items) -> F.Column:
     return cond
 
 
-def _with_month(df: DataFrame) -> DataFrame:
-    return df.withColumn(MONTH_COLUMN, F.date_format(F.col("date"), "yyyy-MM"))
-
-
 def _partitioned_write(df: DataFrame, columns: Sequence[str]):
     """Writer partitioned by ``columns``, rows first rebalanced on them.
 
@@ -74,13 +80,18 @@ def _partitioned_write(df: DataFrame, columns: Sequence[str]):
 
 
 class ParquetFactTable:
-    """One fact table in the country/app/month Parquet layout."""
+    """One fact table in the country/app/period Parquet layout."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, period: str = "month"):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.stored_schema = T.StructType([*schema.fields, T.StructField(MONTH_COLUMN, T.StringType(), True)])
+        self.period_column, self._period_format, self._period_strftime = PERIODS[period]
+        self.partition_columns = (*SCOPE_COLUMNS, self.period_column)
+        self.stored_schema = T.StructType([*schema.fields, T.StructField(self.period_column, T.StringType(), True)])
+
+    def _with_period(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(self.period_column, F.date_format(F.col("date"), self._period_format))
 
     # ------------------------------------------------------------ reading
 
@@ -112,14 +123,14 @@ class ParquetFactTable:
         return f"{self.path}_staging/{key}/{label}"
 
     def _stage(self, rows: DataFrame, items, label: str) -> DataFrame:
-        """Write rows aside once and return them as read back, with year_month.
+        """Write rows aside once and return them as read back, with the period.
 
         A row outside the scope fails the save; the check reads only staged
         partition folders, so the batch is still computed once.
         """
         path = self._staging_path(items, label)
-        typed = _with_month(cast_to_schema(rows, self.schema))
-        _partitioned_write(typed, PARTITION_COLUMNS).mode("overwrite").parquet(path)
+        typed = self._with_period(cast_to_schema(rows, self.schema))
+        _partitioned_write(typed, self.partition_columns).mode("overwrite").parquet(path)
         staged = self.spark.read.schema(self.stored_schema).parquet(path)
         if items:
             outside = F.lit(False)
@@ -132,15 +143,15 @@ class ParquetFactTable:
     def _publish(self, staged: DataFrame, items, *, dynamic: bool) -> None:
         """Overwrite the scope folder (or the table) from staged rows:
         every partition under it, or with ``dynamic`` only those present."""
-        rest = [c for c in PARTITION_COLUMNS if c not in dict(items)]
+        rest = [c for c in self.partition_columns if c not in dict(items)]
         writer = _partitioned_write(staged.drop(*[c for c, _ in items]), rest).mode("overwrite")
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._scope_path(items))
 
     def _empty_partition(self, values: Mapping[str, object]) -> None:
-        """Overwrite one stored month with no rows."""
-        path = "/".join([self.path, *[f"{c}={values[c]}" for c in PARTITION_COLUMNS]])
+        """Overwrite one stored period partition with no rows."""
+        path = "/".join([self.path, *[f"{c}={values[c]}" for c in self.partition_columns]])
         fields = [f for f in self.schema.fields if f.name not in SCOPE_COLUMNS]
         self.spark.createDataFrame([], T.StructType(fields)).write.mode("overwrite").parquet(path)
 
@@ -167,7 +178,7 @@ class ParquetFactTable:
         one scoped replace per scope.
         """
         staged = self._stage(batch, [], "all_scopes")
-        keys = list(PARTITION_COLUMNS)
+        keys = list(self.partition_columns)
         scopes = staged.select(*SCOPE_COLUMNS).distinct()
         stale = []
         if self.exists():
@@ -187,7 +198,7 @@ class ParquetFactTable:
     def append(self, batch: DataFrame) -> DataFrame:
         """Add the batch's rows; nothing stored is removed."""
         staged = self._stage(batch, [], "append")
-        _partitioned_write(staged, PARTITION_COLUMNS).mode("append").parquet(self.path)
+        _partitioned_write(staged, self.partition_columns).mode("append").parquet(self.path)
         return self.visible(staged)
 
     def refresh_from_date(self, batch: DataFrame, scope: Mapping[str, str] | None = None) -> DataFrame:
@@ -202,11 +213,13 @@ class ParquetFactTable:
         if not self.exists():
             self._publish(staged, items, dynamic=True)
             return self.visible(staged)
-        first_month = cutoff.strftime("%Y-%m")
-        stored = self._read_stored().where(_in_scope(items) & (F.col(MONTH_COLUMN) >= F.lit(first_month)))
-        kept = stored.where(F.col("date") < F.lit(cutoff))
-        tail = self._stage(kept.unionByName(staged), items, "tail")
-        keys = list(PARTITION_COLUMNS)
+        first_period = cutoff.strftime(self._period_strftime)
+        stored = self._read_stored().where(_in_scope(items) & (F.col(self.period_column) >= F.lit(first_period)))
+        # The tail reads stored rows of the periods it replaces: dynamic
+        # partition overwrite writes the new files aside and swaps the
+        # periods only when the job commits, after every read is done.
+        tail = stored.where(F.col("date") < F.lit(cutoff)).unionByName(staged)
+        keys = list(self.partition_columns)
         stale = (
             stored.select(*keys)
             .distinct()
@@ -222,40 +235,39 @@ class ParquetFactTable:
     def upsert(self, changes: DataFrame, keys: Sequence[str], present: str = "present") -> None:
         """Apply absolute per-key changes: a row whose ``present`` is true
         replaces the stored row with the same ``keys`` (or is added); one whose
-        ``present`` is false removes it.  Only the months holding a changed
+        ``present`` is false removes it.  Only the periods holding a changed
         key are rewritten.  Applying the same changes twice changes nothing
         more."""
-        path = self._staging_path([], "upsert_changes")
-        _partitioned_write(_with_month(changes), PARTITION_COLUMNS).mode("overwrite").parquet(path)
-        change_schema = T.StructType([*changes.schema.fields, T.StructField(MONTH_COLUMN, T.StringType())])
-        staged = self.spark.read.schema(change_schema).parquet(path)
-        parts = list(PARTITION_COLUMNS)
-        touched = staged.select(*parts).distinct().collect()
-        if not touched:
-            return
-        new_rows = staged.where(F.col(present)).drop(present)
-        if self.exists():
-            in_touched = F.lit(False)
+        changes = self._with_period(changes).persist()
+        try:
+            parts = list(self.partition_columns)
+            touched = changes.select(*parts).distinct().collect()
+            if not touched:
+                return
+            new_rows = changes.where(F.col(present)).drop(present)
+            if self.exists():
+                in_touched = F.lit(False)
+                for row in touched:
+                    in_touched = in_touched | (
+                        (F.col("country") == row["country"])
+                        & (F.col("app") == row["app"])
+                        & (F.col(self.period_column) == row[self.period_column])
+                    )
+                stored = self._read_stored().where(in_touched)
+                kept = stored.join(changes.select(*keys), on=list(keys), how="left_anti")
+                new_rows = kept.unionByName(new_rows)
+            remaining = {tuple(r) for r in new_rows.select(*parts).distinct().collect()}
+            self._publish(new_rows, [], dynamic=True)
             for row in touched:
-                in_touched = in_touched | (
-                    (F.col("country") == row["country"])
-                    & (F.col("app") == row["app"])
-                    & (F.col(MONTH_COLUMN) == row[MONTH_COLUMN])
-                )
-            stored = self._read_stored().where(in_touched)
-            kept = stored.join(staged.select(*keys), on=list(keys), how="left_anti")
-            new_rows = kept.unionByName(new_rows)
-        tail = self._stage(new_rows.select(*self.schema.fieldNames()), [], "upsert_tail")
-        remaining = {tuple(r) for r in tail.select(*parts).distinct().collect()}
-        self._publish(tail, [], dynamic=True)
-        for row in touched:
-            if tuple(row) not in remaining:
-                self._empty_partition(row.asDict())
+                if tuple(row) not in remaining:
+                    self._empty_partition(row.asDict())
+        finally:
+            changes.unpersist()
 
 
 def seed_table(table: ParquetFactTable, rows: DataFrame) -> ParquetFactTable:
     """Store ``rows`` (for example an exported fact table) as the table's
     whole content, in the table layout."""
-    typed = _with_month(cast_to_schema(rows, table.schema))
-    _partitioned_write(typed, PARTITION_COLUMNS).mode("overwrite").parquet(table.path)
+    typed = table._with_period(cast_to_schema(rows, table.schema))
+    _partitioned_write(typed, table.partition_columns).mode("overwrite").parquet(table.path)
     return table

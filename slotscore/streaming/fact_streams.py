@@ -298,11 +298,14 @@ def start_fact_stream(
     *,
     files_per_trigger: int | None = None,
     available_now: bool = True,
+    period: str = "day",
 ):
     """Start the streaming job of one fact; returns the StreamingQuery.
 
     ``available_now`` processes what is there and stops (a scheduled
-    catch-up); otherwise the job keeps running and picks up new files.
+    catch-up); otherwise the job keeps running and picks up new files.  The
+    table is partitioned by day by default, so a micro-batch rewrites only
+    the days whose groups changed.
     """
     if kind not in KINDS:
         raise ValueError(f"unknown fact {kind!r}")
@@ -315,7 +318,7 @@ def start_fact_stream(
     lines = line_reader.parquet(order_detail_path)
     reviews = review_reader.parquet(reviews_path)
     groups = running_groups(fact_deltas(lines, reviews, kind, params), kind)
-    table = ParquetFactTable(spark, table_path, FACT_SCHEMAS[kind])
+    table = ParquetFactTable(spark, table_path, FACT_SCHEMAS[kind], period)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         upsert_groups(table, _decorated(batch, kind, params.app_tag), kind)
@@ -325,10 +328,12 @@ def start_fact_stream(
     return writer.start()
 
 
-def read_fact(spark: SparkSession, table_path: str, kind: str, params: config.RunParams | None = None) -> DataFrame:
+def read_fact(
+    spark: SparkSession, table_path: str, kind: str, params: config.RunParams | None = None, period: str = "day"
+) -> DataFrame:
     """The current fact maintained by a stream; the product fact is gated here."""
     params = params or config.RunParams()
-    rows = ParquetFactTable(spark, table_path, FACT_SCHEMAS[kind]).read()
+    rows = ParquetFactTable(spark, table_path, FACT_SCHEMAS[kind], period).read()
     if kind != "product":
         return rows
     gated = gate_products(rows, params.min_days_per_review, params.min_reviews_exclusive)
