@@ -15,8 +15,9 @@ scope), so the batch is computed once and nothing stored is removed before
 the new rows exist on shared storage.  Stored rows are then replaced only
 through Spark's own overwrite modes:
 
-* replace: the scope folder (or the whole table, unscoped) is overwritten
-  from the staged batch;
+* replace: the batch's periods are swapped into the scope with dynamic
+  partition overwrite and the scope's other periods are emptied (unscoped,
+  the whole table is overwritten from the staged batch);
 * append: the staged batch is added;
 * refresh from date: with cutoff = the batch's earliest date, the "tail"
   (stored rows of the cutoff's period dated before the cutoff, plus the
@@ -163,10 +164,30 @@ class ParquetFactTable:
 
     def replace(self, batch: DataFrame, scope: Mapping[str, str] | None = None) -> DataFrame:
         """Replace the scope's stored rows (the whole table without a scope)
-        by the batch; rows of other scopes are never touched."""
+        by the batch; rows of other scopes are never touched.
+
+        Within a scope the batch's periods are swapped in with dynamic
+        partition overwrite and the scope's other stored periods are emptied,
+        so readers never see the scope without rows; without a scope the
+        whole table is overwritten in one write.
+        """
         items = _scope_items(scope)
         staged = self._stage(batch, items, "batch")
-        self._publish(staged, items, dynamic=False)
+        if not items or not self.exists():
+            self._publish(staged, items, dynamic=False)
+            return self.visible(staged)
+        keys = list(self.partition_columns)
+        stale = (
+            self._read_stored()
+            .where(_in_scope(items))
+            .select(*keys)
+            .distinct()
+            .join(staged.select(*keys).distinct(), on=keys, how="left_anti")
+            .collect()
+        )
+        self._publish(staged, items, dynamic=True)
+        for row in stale:
+            self._empty_partition(row.asDict())
         return self.visible(staged)
 
     def replace_scopes(self, batch: DataFrame) -> DataFrame:
