@@ -1,8 +1,8 @@
 """Command line: run the facts job once.
 
-    spark-submit -m slotscore.cli --order-detail s3://.../order_detail \\
-        --reviews s3://.../reviews --tables s3://.../facts \\
-        --country AR --app RP [--history | --as-of 2024-12-10]
+    spark-submit --py-files slotscore.zip slotscore/cli.py \\
+        --order-detail s3://.../order_detail --reviews s3://.../reviews \\
+        --tables s3://.../facts --country AR --app RP [--history | --as-of 2024-12-10]
 
 Fact tables are written under ``--tables`` as fct_ops_orders_score_slottime,
 fct_ops_orders_score_slottime_options and
