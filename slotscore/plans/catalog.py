@@ -563,7 +563,7 @@ def ops_facts_all_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stream_fact(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     root = session.new_work_dir(spark, f"{kind}-stream")
     # A glob, so that a table stored as one file streams like a folder of files.
-    query = fact_streams.start_fact_stream(
+    queries = fact_streams.start_fact_stream(
         spark,
         table_path(data_dir, "order_detail") + "*",
         table_path(data_dir, "reviews") + "*",
@@ -572,7 +572,8 @@ def _stream_fact(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
         kind,
         config.RunParams(country=COUNTRY, app=APP),
     )
-    query.awaitTermination()
+    for query in queries:
+        query.awaitTermination()
     return fact_streams.read_fact(spark, f"{root}/table", kind)
 
 

@@ -3,51 +3,51 @@ lines and reviews.
 
 Lines and reviews may arrive in any order and batching; a review may come
 before its order's lines or months after them.  The facts count distinct
-(order, keys[, extra], stars) rows of the lines-to-reviews join, which is
-not additive over arrivals (a first review replaces the order's unreviewed
-row, a repeated row changes nothing), so the stream keeps state per order:
-
-1. Both streams are narrowed and unioned into one event stream keyed by the
-   order id (a line without an order id is keyed by its own keys, since it
-   never meets a review).
-2. ``applyInPandasWithState`` keeps, per order, the distinct line keys and
-   the distinct review values seen so far, and emits the change of that
-   order's contribution to the fact as signed rows (+1 for a grain row that
-   appears, -1 for one that disappears).  The state of one order is bounded
-   by that order's distinct lines and reviews.
-3. A streaming aggregation sums the signed rows per fact group; Spark keeps
-   the running sums in its state store.
-4. ``foreachBatch`` upserts the groups changed in each micro-batch into a
-   Parquet fact table (month partitions), deleting groups left without
-   rows.  The upsert writes absolute values, so replaying a micro-batch
-   after a failure gives the same table.
+(order, keys[, extra], stars) rows of the lines-to-reviews left join.  With
+
+* L = the distinct (order, keys[, product]) of the lines,
+* R = the distinct (order, stars) of the reviews, and
+* O = the distinct orders that have a review,
+
+a group's count of distinct rows is |L| - |L join O| + |L join R| (an order
+without reviews keeps its one row with null stars; once it has reviews that
+row is replaced by one row per distinct star vector), and its star sums are
+the sums over L join R.  Every term is an append-only stream: streaming
+de-duplication and stream-stream inner joins emit each element or pair once,
+whatever the arrival order.  So the job is two Spark-native queries, with no
+Python per row or per order:
+
+1. the change query de-duplicates both inputs, joins them and appends signed
+   contribution rows (+1 for each line key and each pair, -1 for each line
+   key whose order has a review) to a change log, a Parquet folder written
+   exactly once by the file sink;
+2. the groups query reads the change log as a stream, keeps running sums per
+   fact group in Spark's state store (update mode), and each micro-batch
+   upserts the changed groups into the fact table, deleting groups left
+   without rows.  Upserts write absolute values, so a replayed micro-batch
+   gives the same table.
 
 Progress (source offsets and all state) lives in the checkpoint folder, so a
 stopped job resumes where it left off without counting a row twice.  The
-product fact's gate depends on every row of a product, so the stream keeps
-the pre-gate product rows and the gate is applied when the fact is read.
+join and de-duplication state grows with the distinct lines and reviews
+(use the RocksDB state store at scale); one order's lines meet a new review
+in the join, whose output size is that of the change itself.  The option
+fact needs only the pairs of lines with tagged reviews.  The product
+fact's gate depends on every row of a product, so the stream keeps the
+pre-gate product rows and the gate is applied when the fact is read.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from slotscore import config
 from slotscore.functions.scalars import recode_option, score_total
-from slotscore.functions.timeslots import decorate_keys, order_date, slot_code
-from slotscore.operators.grain import none_null
+from slotscore.functions.timeslots import decorate_keys
 from slotscore.operators.product_gate import gate_products
-from slotscore.plans.facts import COMPACT_KEYS
+from slotscore.plans.facts import COMPACT_KEYS, line_grain
 from slotscore.schemas import (
     KEYS,
     OPTION_FACT_SCHEMA,
@@ -60,215 +60,108 @@ from slotscore.schemas import (
 from slotscore.sinks.parquet_table import ParquetFactTable
 
 KINDS = ("slot", "option", "product")
+FACT_SCHEMAS = {"slot": SLOT_FACT_SCHEMA, "option": OPTION_FACT_SCHEMA, "product": PRODUCT_FACT_SCHEMA}
+EXTRA_KEY = {"slot": None, "option": "score_option", "product": "product_name"}
 
-EVENT_SCHEMA = T.StructType(
-    [
-        T.StructField("order_id", T.LongType()),
-        T.StructField("line_key", T.StringType()),
-        T.StructField("side", T.StringType()),
-        T.StructField("branch_id", T.LongType()),
-        T.StructField("branch_name", T.StringType()),
-        T.StructField("brand_id", T.LongType()),
-        T.StructField("brand_name", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("country", T.StringType()),
-        T.StructField("slot_code", T.IntegerType()),
-        T.StructField("product_name", T.StringType()),
-        T.StructField("score_option", T.StringType()),
-        *[T.StructField(s, T.LongType()) for s in SCORES],
-    ]
-)
-
-LINE_FIELDS = ("branch_id", "branch_name", "brand_id", "brand_name", "date", "country", "slot_code", "product_name")
-REVIEW_FIELDS = ("score_option", *SCORES)
-
-DELTA_SCHEMA = T.StructType(
-    [
-        *[f for f in EVENT_SCHEMA.fields if f.name in LINE_FIELDS],
-        T.StructField("score_option", T.StringType()),
-        T.StructField("d_rows", T.LongType()),
-        T.StructField("d_orders", T.LongType()),
-        *[T.StructField(f"d_{s}", T.LongType()) for s in SCORES],
-    ]
-)
-
-DELTA_COLUMNS = DELTA_SCHEMA.fieldNames()
+_KEY_TYPES = {
+    "branch_id": T.LongType(),
+    "branch_name": T.StringType(),
+    "brand_id": T.LongType(),
+    "brand_name": T.StringType(),
+    "date": T.DateType(),
+    "country": T.StringType(),
+    "slot_code": T.ByteType(),
+}
+
+
+def change_schema(kind: str) -> T.StructType:
+    """Columns of the change log of one fact."""
+    extra = [T.StructField(EXTRA_KEY[kind], T.StringType())] if EXTRA_KEY[kind] else []
+    return T.StructType(
+        [
+            *[T.StructField(k, _KEY_TYPES[k]) for k in COMPACT_KEYS],
+            *extra,
+            T.StructField("d_rows", T.LongType()),
+            T.StructField("d_orders", T.LongType()),
+            *[T.StructField(s, T.LongType()) for s in SCORES],
+        ]
+    )
 
-STATE_SCHEMA = T.StructType([T.StructField("lines", T.StringType()), T.StructField("reviews", T.StringType())])
 
-FACT_SCHEMAS = {"slot": SLOT_FACT_SCHEMA, "option": OPTION_FACT_SCHEMA, "product": PRODUCT_FACT_SCHEMA}
-EXTRA_KEY = {"slot": None, "option": "score_option", "product": "product_name"}
+def _extra(kind: str) -> list[str]:
+    return [EXTRA_KEY[kind]] if EXTRA_KEY[kind] else []
 
 
-# ------------------------------------------------------------------ events
+# ----------------------------------------------------------- change rows
 
 
-def line_events(lines: DataFrame, kind: str, country: str, line_app: str) -> DataFrame:
-    """Product lines of the scope as events; rows with a null key are dropped."""
-    extra = ["product_name"] if kind == "product" else []
+def distinct_line_keys(lines: DataFrame, kind: str, params: config.RunParams) -> DataFrame:
+    """L: distinct (order_id, compact keys[, product_name]) of the scope's
+    product lines, rows with a null key dropped."""
     scoped = lines.where(
-        (F.col("country") == F.lit(country))
-        & (F.col("app") == F.lit(line_app))
+        (F.col("country") == F.lit(params.country))
+        & (F.col("app") == F.lit(params.line_app))
         & (F.col("type") == F.lit(config.PRODUCT_LINE_TYPE))
     )
-    keyed = scoped.select(
-        "order_id",
-        "branch_id",
-        "branch_name",
-        "brand_id",
-        "brand_name",
-        order_date("created_datetime").alias("date"),
-        "country",
-        slot_code("created_datetime").cast("int").alias("slot_code"),
-        (F.col("product_name") if extra else F.lit(None).cast("string")).alias("product_name"),
-    ).where(none_null([*COMPACT_KEYS, *extra]))
+    extra = ["product_name"] if kind == "product" else []
+    keyed = line_grain(scoped, extra=extra)
     if kind == "option":
         keyed = keyed.where(F.col("order_id").isNotNull())
-    own_key = F.when(
-        F.col("order_id").isNull(),
-        F.to_json(F.struct(*[F.col(c) for c in LINE_FIELDS])),
-    )
-    return keyed.select(
-        "order_id",
-        own_key.alias("line_key"),
-        F.lit("L").alias("side"),
-        *LINE_FIELDS[:-1],
-        "product_name",
-        F.lit(None).cast("string").alias("score_option"),
-        *[F.lit(None).cast("bigint").alias(s) for s in SCORES],
-    )
+    return keyed.dropDuplicates(["order_id", *COMPACT_KEYS, *extra])
 
 
-def review_events(reviews: DataFrame, kind: str, country: str, review_app: str) -> DataFrame:
-    """Reviews of the scope that can meet a line, as events."""
-    scoped = reviews.where(
-        (F.col("country") == F.lit(country)) & (F.col("app") == F.lit(review_app)) & F.col("order_id").isNotNull()
+def _scoped_reviews(reviews: DataFrame, params: config.RunParams) -> DataFrame:
+    return reviews.where(
+        (F.col("country") == F.lit(params.country))
+        & (F.col("app") == F.lit(params.review_app))
+        & F.col("order_id").isNotNull()
     )
-    option = recode_option(F.col("option")) if kind == "option" else F.lit(None).cast("string")
-    out = scoped.select(
-        "order_id",
-        F.lit(None).cast("string").alias("line_key"),
-        F.lit("R").alias("side"),
-        *[F.lit(None).cast(EVENT_SCHEMA[c].dataType).alias(c) for c in LINE_FIELDS],
-        option.alias("score_option"),
-        *SCORES,
-    )
-    if kind == "option":
-        out = out.where(F.col("score_option").isNotNull())
-    return out
 
 
-# ---------------------------------------------------------- per-order state
+def change_rows(lines: DataFrame, reviews: DataFrame, kind: str, params: config.RunParams) -> DataFrame:
+    """Signed contribution rows whose sums per group are the fact's counts.
 
+    Works on streaming and static inputs alike; every operator is
+    append-only, so the change query runs in append mode.
+    """
+    keys = [*COMPACT_KEYS, *_extra(kind)]
+    line_keys = distinct_line_keys(lines, kind, params)
+    scoped = _scoped_reviews(reviews, params)
+
+    def signed(df: DataFrame, rows: int, orders, with_stars: bool) -> DataFrame:
+        counted = orders if isinstance(orders, F.Column) else F.lit(orders)
+        return df.select(
+            *keys,
+            F.lit(rows).cast("bigint").alias("d_rows"),
+            counted.cast("bigint").alias("d_orders"),
+            *[(F.coalesce(F.col(s), F.lit(0)) if with_stars else F.lit(0)).cast("bigint").alias(s) for s in SCORES],
+        )
 
-def _contribution(kind: str, lines: set, reviews: set) -> Counter:
-    """Grain rows an order contributes: (line tuple, review tuple, counted)."""
-    rows = Counter()
     if kind == "option":
-        for line in lines:
-            for review in reviews:
-                rows[(line, review)] += 1
-        return rows
-    for line in lines:
-        if reviews:
-            for review in reviews:
-                rows[(line, review)] += 1
-        else:
-            rows[(line, None)] += 1
-    return rows
+        tagged = scoped.select("order_id", recode_option(F.col("option")).alias("score_option"), *SCORES)
+        tagged = tagged.where(F.col("score_option").isNotNull()).dropDuplicates(["order_id", "score_option", *SCORES])
+        return signed(line_keys.join(tagged, on="order_id", how="inner"), 1, 1, True)
 
+    stars = scoped.select("order_id", *SCORES).dropDuplicates(["order_id", *SCORES])
+    reviewed = scoped.select("order_id").dropDuplicates(["order_id"])
+    every_line = signed(line_keys, 1, F.col("order_id").isNotNull(), False)
+    reviewed_lines = signed(line_keys.join(reviewed, on="order_id", how="inner"), -1, -1, False)
+    pairs = signed(line_keys.join(stars, on="order_id", how="inner"), 1, 1, True)
+    return every_line.unionByName(reviewed_lines).unionByName(pairs)
 
-def _delta_frame(keyed_by_order: bool, old: Counter, new: Counter) -> pd.DataFrame:
-    """Signed grain rows: +1 for rows of ``new`` not in ``old``, -1 for the reverse.
 
-    Built as one object array (a single pandas block), which is several times
-    cheaper per call than column-wise construction.
-    """
-    records = []
-    for rows, sign in ((new - old, 1), (old - new, -1)):
-        for line, review in rows:
-            option = review[0] if review is not None else None
-            stars = review[1:] if review is not None else (None,) * len(SCORES)
-            records.append(
-                (
-                    *line[:4],
-                    dt.date.fromisoformat(line[4]),
-                    *line[5:],
-                    option,
-                    sign,
-                    sign if keyed_by_order else 0,
-                    *[sign * v if v is not None else 0 for v in stars],
-                )
-            )
-    return pd.DataFrame(np.array(records, dtype=object).reshape(len(records), len(DELTA_COLUMNS)), columns=DELTA_COLUMNS)
-
-
-def _order_state_fn(kind: str):
-    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        keyed_by_order = key[0] is not None and not pd.isna(key[0])
-        if state.exists:
-            stored_lines, stored_reviews = state.get
-            lines = {tuple(x) for x in json.loads(stored_lines)}
-            reviews = {tuple(x) for x in json.loads(stored_reviews)}
-        else:
-            lines, reviews = set(), set()
-        old = _contribution(kind, lines, reviews)
-        for pdf in batches:
-            side = pdf["side"].tolist()
-            line_cols = [[_plain(c, v) for v in pdf[c].tolist()] for c in LINE_FIELDS]
-            review_cols = [[_plain(c, v) for v in pdf[c].tolist()] for c in REVIEW_FIELDS]
-            for i, which in enumerate(side):
-                if which == "L":
-                    lines.add(tuple(col[i] for col in line_cols))
-                else:
-                    reviews.add(tuple(col[i] for col in review_cols))
-        new = _contribution(kind, lines, reviews)
-        state.update((json.dumps(sorted(lines, key=repr)), json.dumps(sorted(reviews, key=repr))))
-        if old != new:
-            yield _delta_frame(keyed_by_order, old, new)
-
-    return update
-
-
-_INTEGER_FIELDS = {"branch_id", "brand_id", "slot_code", *SCORES}
-
-
-def _plain(name: str, value):
-    """JSON-safe, hashable form of a pandas cell, one Python type per field
-    (a column holding nulls may arrive as float, a date as a timestamp)."""
-    if value is None or (not isinstance(value, str) and pd.isna(value)):
-        return None
-    if name == "date":
-        return pd.Timestamp(value).date().isoformat()
-    if name in _INTEGER_FIELDS:
-        return int(value)
-    return str(value)
-
-
-# ------------------------------------------------------------- the stream
-
-
-def fact_deltas(lines: DataFrame, reviews: DataFrame, kind: str, params: config.RunParams) -> DataFrame:
-    """Signed grain-row changes of one fact, per order, as events arrive."""
-    events = line_events(lines, kind, params.country, params.line_app).unionByName(
-        review_events(reviews, kind, params.country, params.review_app)
-    )
-    return events.groupBy("order_id", "line_key").applyInPandasWithState(
-        _order_state_fn(kind), DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def running_groups(deltas: DataFrame, kind: str) -> DataFrame:
-    """Running totals per fact group from the signed rows."""
-    extra = [EXTRA_KEY[kind]] if EXTRA_KEY[kind] else []
-    return deltas.groupBy(*COMPACT_KEYS, *extra).agg(
+def running_groups(changes: DataFrame, kind: str) -> DataFrame:
+    """Running totals per fact group from the change rows."""
+    return changes.groupBy(*COMPACT_KEYS, *_extra(kind)).agg(
         F.sum("d_rows").alias("n_rows"),
         F.sum("d_orders").alias("n_orders"),
-        *[F.sum(f"d_{s}").alias(s) for s in SCORES],
+        *[F.sum(s).alias(s) for s in SCORES],
     )
 
 
-def _decorated(groups: DataFrame, kind: str, app_tag: str) -> DataFrame:
+def decorated_groups(groups: DataFrame, kind: str, app_tag: str) -> DataFrame:
+    """Group totals as fact rows, with ``present`` false for groups left
+    without rows."""
     out = decorate_keys(groups).withColumn("app", F.lit(app_tag))
     if kind == "slot":
         out = out.withColumn("score_n_orders", score_total())
@@ -283,8 +176,64 @@ def _decorated(groups: DataFrame, kind: str, app_tag: str) -> DataFrame:
 def upsert_groups(table: ParquetFactTable, changed: DataFrame, kind: str) -> None:
     """Write changed groups into the table: present groups replace their
     stored row, groups without rows are removed.  Idempotent."""
-    extra = [EXTRA_KEY[kind]] if EXTRA_KEY[kind] else []
-    table.upsert(changed, [*KEYS, *extra, "app"], present="present")
+    table.upsert(changed, [*KEYS, *_extra(kind), "app"], present="present")
+
+
+# ------------------------------------------------------------ the queries
+
+
+def start_change_query(
+    spark: SparkSession,
+    order_detail_path: str,
+    reviews_path: str,
+    change_log: str,
+    checkpoint: str,
+    kind: str,
+    params: config.RunParams,
+    *,
+    files_per_trigger: int | None = None,
+    available_now: bool = True,
+):
+    """Query 1: inputs to the change log (append mode, exactly-once file sink)."""
+    line_reader = spark.readStream.schema(ORDER_DETAIL_SCHEMA)
+    review_reader = spark.readStream.schema(REVIEWS_SCHEMA)
+    if files_per_trigger:
+        line_reader = line_reader.option("maxFilesPerTrigger", files_per_trigger)
+        review_reader = review_reader.option("maxFilesPerTrigger", files_per_trigger)
+    changes = change_rows(line_reader.parquet(order_detail_path), review_reader.parquet(reviews_path), kind, params)
+    writer = (
+        changes.writeStream.format("parquet")
+        .option("path", change_log)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def start_group_query(
+    spark: SparkSession,
+    change_log: str,
+    table_path: str,
+    checkpoint: str,
+    kind: str,
+    params: config.RunParams,
+    *,
+    available_now: bool = True,
+    period: str = "day",
+):
+    """Query 2: change log to running group totals, upserted into the table."""
+    groups = running_groups(spark.readStream.schema(change_schema(kind)).parquet(change_log), kind)
+    table = ParquetFactTable(spark, table_path, FACT_SCHEMAS[kind], period)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        upsert_groups(table, decorated_groups(batch, kind, params.app_tag), kind)
+
+    writer = (
+        groups.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write_batch)
+    )
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def start_fact_stream(
@@ -299,33 +248,44 @@ def start_fact_stream(
     files_per_trigger: int | None = None,
     available_now: bool = True,
     period: str = "day",
-):
-    """Start the streaming job of one fact; returns the StreamingQuery.
+) -> list:
+    """Run the streaming job of one fact; returns its two StreamingQuery objects.
 
-    ``available_now`` processes what is there and stops (a scheduled
-    catch-up); otherwise the job keeps running and picks up new files.  The
+    The change log is kept beside the table (``<table>_changes``).  With
+    ``available_now`` the job processes what has arrived and stops (a
+    scheduled catch-up: the change query runs to its end, then the group
+    query); otherwise both queries keep running and pick up new files.  The
     table is partitioned by day by default, so a micro-batch rewrites only
     the days whose groups changed.
     """
     if kind not in KINDS:
         raise ValueError(f"unknown fact {kind!r}")
     params = params or config.RunParams()
-    line_reader = spark.readStream.schema(ORDER_DETAIL_SCHEMA)
-    review_reader = spark.readStream.schema(REVIEWS_SCHEMA)
-    if files_per_trigger:
-        line_reader = line_reader.option("maxFilesPerTrigger", files_per_trigger)
-        review_reader = review_reader.option("maxFilesPerTrigger", files_per_trigger)
-    lines = line_reader.parquet(order_detail_path)
-    reviews = review_reader.parquet(reviews_path)
-    groups = running_groups(fact_deltas(lines, reviews, kind, params), kind)
-    table = ParquetFactTable(spark, table_path, FACT_SCHEMAS[kind], period)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_groups(table, _decorated(batch, kind, params.app_tag), kind)
-
-    writer = groups.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    change_log = f"{table_path.rstrip('/')}_changes"
+    first = start_change_query(
+        spark,
+        order_detail_path,
+        reviews_path,
+        change_log,
+        f"{checkpoint}/changes",
+        kind,
+        params,
+        files_per_trigger=files_per_trigger,
+        available_now=available_now,
+    )
+    if available_now:
+        first.awaitTermination()
+    second = start_group_query(
+        spark,
+        change_log,
+        table_path,
+        f"{checkpoint}/groups",
+        kind,
+        params,
+        available_now=available_now,
+        period=period,
+    )
+    return [first, second]
 
 
 def read_fact(

@@ -44,10 +44,10 @@ def test_stream_resumes_and_ends_equal_to_batch(spark, tmp_path, kind):
     params = config.RunParams()
 
     def run():
-        q = fact_streams.start_fact_stream(
+        for q in fact_streams.start_fact_stream(
             spark, str(landing_lines), str(landing_reviews), table, checkpoint, kind, params, files_per_trigger=1
-        )
-        q.awaitTermination()
+        ):
+            q.awaitTermination()
 
     order = list(range(PIECES))
     random.Random(7).shuffle(order)
