@@ -88,14 +88,6 @@ def resolve_app(code: str) -> tuple[str, str]:
     return APP_CODES[key]
 
 
-def app_tag_for_line_app(line_app: str) -> str:
-    """Fact tag of an order-line app value ('rappi' -> 'RP', 'peya' -> 'PEYA')."""
-    for value, tag in APP_CODES.values():
-        if value == line_app:
-            return tag
-    raise ValueError(f"unknown order-line app {line_app!r}")
-
-
 def previous_month_start(as_of: dt.date) -> dt.date:
     """First day of the calendar month before ``as_of``."""
     first = as_of.replace(day=1)

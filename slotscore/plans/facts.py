@@ -42,7 +42,6 @@ from slotscore.operators.aggregates import (
 from slotscore.operators.grain import none_null
 from slotscore.operators.product_gate import gate_products
 from slotscore.schemas import (
-    KEYS,
     OPTION_FACT_SCHEMA,
     PRODUCT_FACT_SCHEMA,
     SCORES,
@@ -231,7 +230,3 @@ def product_fact(
     return _finish(gated, PRODUCT_FACT_SCHEMA, _app_value(app_tag, group_app))
 
 
-def product_rows_full(lines: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Pre-gate product rows with the full twelve keys and n_reviews."""
-    rows = decorate_keys(product_rows(lines, reviews))
-    return rows.select(*KEYS, "product_name", *SCORES, "n_reviews")
