@@ -67,3 +67,20 @@ def test_stream_resumes_and_ends_equal_to_batch(spark, tmp_path, kind):
     got = fact_streams.read_fact(spark, table, kind, params).toPandas()
     batch = {"slot": catalog.fact_slot, "option": catalog.fact_options, "product": catalog.fact_products}[kind]
     assert_same_rows(got, batch(spark, folder).toPandas())
+
+
+@pytest.mark.parametrize("kind", fact_streams.KINDS)
+def test_change_rows_sum_to_the_fact(spark, kind):
+    """The counting identity behind the stream, checked on static inputs."""
+    folder = data_dir("odd")
+    params = config.RunParams()
+    lines = catalog.order_lines(spark, folder)
+    reviews = catalog.review_rows(spark, folder)
+    groups = fact_streams.running_groups(fact_streams.change_rows(lines, reviews, kind, params), kind)
+    rows = fact_streams.decorated_groups(groups, kind, params.app_tag)
+    got = rows.where("present").drop("present")
+    batch = {"slot": catalog.fact_slot, "option": catalog.fact_options, "product": catalog.agg_scores_by_product}[kind]
+    expected = batch(spark, folder)
+    if kind == "product":
+        got = got.select(*expected.columns)
+    assert_same_rows(got.toPandas(), expected.toPandas())
