@@ -37,6 +37,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,11 +98,12 @@ class ParquetFactTable:
     # ------------------------------------------------------------ reading
 
     def exists(self) -> bool:
+        """Whether the table folder exists (an empty table exists)."""
         try:
             self.spark.read.schema(self.stored_schema).parquet(self.path).limit(0).collect()
             return True
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
                 return False
             raise
 
