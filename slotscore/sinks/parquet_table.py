@@ -269,12 +269,15 @@ class ParquetFactTable:
                 return
             new_rows = changes.where(F.col(present)).drop(present)
             if self.exists():
-                in_touched = F.lit(False)
+                periods_by_scope = {}
                 for row in touched:
+                    periods_by_scope.setdefault((row["country"], row["app"]), []).append(row[self.period_column])
+                in_touched = F.lit(False)
+                for (country, app), periods in periods_by_scope.items():
                     in_touched = in_touched | (
-                        (F.col("country") == row["country"])
-                        & (F.col("app") == row["app"])
-                        & (F.col(self.period_column) == row[self.period_column])
+                        (F.col("country") == country)
+                        & (F.col("app") == app)
+                        & F.col(self.period_column).isin(*periods)
                     )
                 stored = self._read_stored().where(in_touched)
                 kept = stored.join(changes.select(*keys), on=list(keys), how="left_anti")
