@@ -148,13 +148,14 @@ def product_grain(
 ) -> DataFrame:
     """Distinct (order_id, compact keys, product_name, stars) rows.
 
-    Product lines are not de-duplicated before the join (most are distinct
-    already); the join output is partitioned by order id, so the distinct
-    that follows needs no further shuffle.
+    Both sides are distinct before the join, so its output is distinct and
+    the aggregation after it is free to re-partition: adaptive execution can
+    then split a skewed order key (for example many lines without an order
+    id) across tasks.
     """
-    lines_p = line_grain(lines, extra=("product_name",), carry=carry)
+    lines_p = line_grain(lines, extra=("product_name",), carry=carry).distinct()
     reviews_s = review_grain(reviews, carry=_match(match_on))
-    return lines_p.join(reviews_s, on=list(match_on), how="left").distinct()
+    return lines_p.join(reviews_s, on=list(match_on), how="left")
 
 
 def slot_fact(
