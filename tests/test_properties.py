@@ -123,10 +123,10 @@ reviews_strategy = st.lists(
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 @given(lines=lines_strategy, reviews=reviews_strategy)
 def test_facts_equal_brute_force(spark, tmp_path_factory, lines, reviews):
-    lines = lines + lines[:2]
-    products = [x for x in lines if x["country"] == "AR" and x["app"] == "rappi" and x["type"] == "product"]
-    if not products or not [r for r in reviews if r["country"] == "AR"]:
-        return
+    # One valid product line and one review always present, so that every
+    # example reaches Spark (the loaders refuse empty scans).
+    lines = lines + lines[:2] + [line(1, "2024-01-03 12:00:00", "Burger")]
+    reviews = reviews + [review(1, 4, "Packaging")]
     folder = write_folder(spark, tmp_path_factory.mktemp("random"), lines, reviews)
     expected = brute_force(lines, reviews)
     got = spark_facts(spark, folder)
