@@ -3,11 +3,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotscore.llm import quality_cascade, source_mixing, url_filter
+from slotscore.llm import benchmark_overlap as overlap
+from slotscore.llm import jaccard_join, language_id, quality_cascade, source_mixing, token_store, url_filter
 from slotscore.llm.storage import read_table
+from slotscore.session import new_work_dir
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +35,41 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return quality_cascade.judge_quality(read_table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return jaccard_join.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that benchmark windows cover, and a digest of
+    the items they come from."""
+    found = overlap.benchmark_overlap(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document."""
+    return language_id.identify_languages(read_table(spark, data_dir, "documents"))
+
+
+def tokenizer_file() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids, read them back and digest them."""
+    path = new_work_dir(spark, "tokens")
+    token_store.write_tokens(read_table(spark, data_dir, "documents"), path, tokenizer_file())
+    return token_store.checksums(token_store.read_tokens(spark, path))
