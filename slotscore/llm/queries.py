@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotscore.llm import benchmark_overlap as overlap
+from slotscore.llm import main_text as page_text
 from slotscore.llm import jaccard_join, language_id, quality_cascade, source_mixing, token_store, url_filter
 from slotscore.llm.storage import read_table
 from slotscore.session import new_work_dir
@@ -73,3 +74,8 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_dir(spark, "tokens")
     token_store.write_tokens(read_table(spark, data_dir, "documents"), path, tokenizer_file())
     return token_store.checksums(token_store.read_tokens(spark, path))
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.main_texts(read_table(spark, data_dir, "pages"))
