@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from slotscore.llm import benchmark_overlap as overlap
 from slotscore.llm import main_text as page_text
-from slotscore.llm import jaccard_join, language_id, quality_cascade, source_mixing, token_store, url_filter
+from slotscore.llm import jaccard_join, language_id, quality_cascade, source_mixing, token_store, url_filter, warc_archive
 from slotscore.llm.storage import read_table
 from slotscore.session import new_work_dir
 
@@ -79,3 +79,20 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return page_text.main_texts(read_table(spark, data_dir, "pages"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, read the archives back and list their records.
+
+    Size and digest of a response are taken from the payload as read back.
+    """
+    index = warc_archive.archive_pages(read_table(spark, data_dir, "pages"), new_work_dir(spark, "warc"))
+    records = warc_archive.read_records(index)
+    size, digest = F.octet_length("payload").cast("long"), F.sha2("payload", 256)
+    return records.select(
+        "page_id",
+        F.coalesce(size, "payload_bytes").alias("payload_bytes"),
+        F.coalesce(digest, "payload_digest").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
