@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from slotscore.llm import benchmark_overlap as overlap
 from slotscore.llm import main_text as page_text
-from slotscore.llm import jaccard_join, language_id, quality_cascade, source_mixing, token_store, url_filter, warc_archive
+from slotscore.llm import (
+    jaccard_join,
+    language_id,
+    line_runs,
+    quality_cascade,
+    source_mixing,
+    token_store,
+    url_filter,
+    warc_archive,
+)
 from slotscore.llm.storage import read_table
 from slotscore.session import new_work_dir
 
@@ -96,3 +105,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         "refers_to",
     )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without line runs that repeat earlier text."""
+    return line_runs.remove_repeated_lines(read_table(spark, data_dir, "documents"))
