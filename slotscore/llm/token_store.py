@@ -12,6 +12,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -21,12 +22,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 END_ID = 2
-CACHED_WORDS = 500_000
+# About 250 bytes each in every Python worker.
+CACHED_WORDS = 1_500_000
 STRIPE_BYTES = 32 << 20
 ROWS_PER_INDEX = 1000
-# The byte-level splitting rule always cuts here, so the parts can be encoded
-# one by one.
+# The byte-level splitting rule always cuts before a space between two words,
+# so the parts can be encoded one by one.  Without a space that more white
+# space or the end follows, it cuts before every space.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
+_SPACE_RUN = re.compile(r" (?:\s|\Z)")
+
+
+def cut(text: str) -> list[str]:
+    """Parts of a text that are encoded independently, without the space that
+    each but the first begins with."""
+    return _CUT.split(text) if _SPACE_RUN.search(text) else text.split(" ")
 
 
 class WordEncoder:
@@ -41,7 +51,7 @@ class WordEncoder:
         self.later: dict[str, bytes] = {}
 
     def _learn(self, known: dict[str, bytes], words: set[str], lead: str) -> None:
-        new = [w for w in words if w not in known]
+        new = list(words.difference(known))
         encoded = self.tokenizer.encode_batch_fast([lead + w for w in new], add_special_tokens=False)
         known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
 
@@ -49,9 +59,9 @@ class WordEncoder:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.later) + len(self.first) > CACHED_WORDS:
             self.first, self.later = {}, {}
-        parts = [_CUT.split(t) for t in texts]
+        parts = [cut(t) for t in texts]
         self._learn(self.first, {p[0] for p in parts}, "")
-        self._learn(self.later, {w for p in parts for w in p[1:]}, " ")
+        self._learn(self.later, set(chain.from_iterable(p[1:] for p in parts)), " ")
         later = self.later.__getitem__
         return [self.first[p[0]] + b"".join(map(later, p[1:])) for p in parts]
 
@@ -116,12 +126,16 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """The stored documents: doc_id, start (ids of all documents before it),
-    n_tokens and token_ids."""
+    n_tokens and token_ids.
+
+    Sums per shard, one short row for each written file, are sent to all
+    tasks, so the ids themselves are not shuffled.
+    """
     rows = spark.read.orc(path)
     shards = rows.groupBy("shard").agg(F.sum("n_tokens").alias("held"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     bases = shards.select("shard", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("base"))
-    return rows.join(bases, "shard").select(
+    return rows.join(F.broadcast(bases), "shard").select(
         "doc_id", (F.col("base") + F.col("shard_start")).alias("start"), "n_tokens", "token_ids"
     )
 
