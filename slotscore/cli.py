@@ -25,13 +25,18 @@ def parse_args(argv=None) -> argparse.Namespace:
     p.add_argument("--order-detail", required=True, help="Parquet order lines (file or partitioned folder)")
     p.add_argument("--reviews", required=True, help="Parquet reviews (file or partitioned folder)")
     p.add_argument("--tables", required=True, help="folder holding the three fact tables")
-    p.add_argument("--country", default="AR")
-    p.add_argument("--app", default="RP", help="RP, RAPPI or PEYA")
+    p.add_argument("--country", help="default AR")
+    p.add_argument("--app", help="RP (default), RAPPI or PEYA")
     p.add_argument("--history", action="store_true", help="rebuild all dates instead of refreshing")
     p.add_argument("--as-of", default=None, help="run date of an incremental run (default today)")
     p.add_argument("--all-scopes", action="store_true", help="history run for every country and app")
     p.add_argument("--unscoped", action="store_true", help="saves act on whole tables, every country and app")
-    return p.parse_args(argv)
+    args = p.parse_args(argv)
+    if args.all_scopes and (args.country or args.app or args.as_of or args.unscoped):
+        p.error("--all-scopes covers every country, app and date: leave out --country, --app, --as-of and --unscoped")
+    if args.history and args.as_of:
+        p.error("--history covers all dates: leave out --as-of")
+    return args
 
 
 def main(argv=None) -> None:
@@ -43,7 +48,7 @@ def main(argv=None) -> None:
     if args.all_scopes:
         job.run_all_scopes(spark, inputs, tables)
         return
-    params = config.RunParams(country=args.country, app=args.app, history=args.history, as_of=args.as_of)
+    params = config.RunParams(country=args.country or "AR", app=args.app or "RP", history=args.history, as_of=args.as_of)
     job.run_facts_job(spark, inputs, tables, params, scoped=not args.unscoped).show(truncate=False)
 
 

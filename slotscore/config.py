@@ -119,7 +119,7 @@ class RunParams:
 
     country: str = "AR"
     app: str = "RP"
-    history: bool = True
+    history: bool = False
     as_of: dt.date | None = None
     review_app: str = DEFAULT_REVIEW_APP
     min_days_per_review: float = GATE_MIN_DAYS_PER_REVIEW

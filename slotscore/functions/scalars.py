@@ -58,8 +58,11 @@ def _whole_number(c: Column, source: T.DataType, target: T.DataType, name: str)
     if isinstance(source, _INTEGRAL):
         return c.cast(target)
     if isinstance(source, T.StringType):
-        c = F.trim(c).cast(T.DecimalType(38, 10))
-    elif not isinstance(source, _FRACTIONAL):
+        whole = F.regexp_extract(F.trim(c), r"^([+-]?\d+)(?:\.0*)?$", 1)
+        number = F.when(whole != "", whole).try_cast(target)
+        failure = F.raise_error(F.concat(F.lit(f"column {name} holds text that is not a whole number: "), c))
+        return F.when(c.isNull() | number.isNotNull(), number).otherwise(failure.cast(target))
+    if not isinstance(source, _FRACTIONAL):
         return c.cast(target)
     failure = F.raise_error(F.concat(F.lit(f"column {name} holds a value that is not a whole number: "), c.cast("string")))
     return F.when(c.isNull(), F.lit(None).cast(target)).when(c == F.floor(c), c.cast(target)).otherwise(failure.cast(target))
@@ -68,8 +71,8 @@ def _whole_number(c: Column, source: T.DataType, target: T.DataType, name: str)
 def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns in its order, typed as declared.
 
-    Integral targets fail the job on non-whole values instead of rounding;
-    text that does not parse fails under ANSI casting.  A date target from a
+    Integral targets fail the job on text that is no number and on values that
+    are not whole, instead of dropping or rounding them.  A date target from a
     timestamp keeps the calendar date.
     """
     current = {f.name: f.dataType for f in df.schema.fields}

@@ -17,6 +17,16 @@ def join_orders_reviews(lines: DataFrame, reviews: DataFrame) -> DataFrame:
     return lines.join(reviews.select("order_id", *review_cols), on="order_id", how="left")
 
 
+def join_orders_reviews_apart(lines: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The same rows, with lines without an order id led around the join.
+
+    They match nothing, so shuffling them by their id would only gather them
+    in one task.  For steps that need the rows spread anew anyway.
+    """
+    joined = join_orders_reviews(lines.where("order_id is not null"), reviews)
+    return joined.unionByName(lines.where("order_id is null"), allowMissingColumns=True)
+
+
 def semi_join_products(fact: DataFrame, products: DataFrame, key=("product_name",)) -> DataFrame:
     """Fact rows whose product (``key`` columns) is among ``products``;
     never repeats a row."""

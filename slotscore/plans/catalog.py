@@ -24,6 +24,7 @@ from slotscore import config, session
 from slotscore.functions import scalars, timeslots
 from slotscore.operators import aggregates, grain, product_gate
 from slotscore.operators.joins import join_orders_reviews as _join_orders_reviews
+from slotscore.operators.joins import join_orders_reviews_apart
 from slotscore.plans import facts, job, reports
 from slotscore.plans.labelled import label_orders
 from slotscore.schemas import KEYS, OPTION_FACT_SCHEMA, PRODUCT_FACT_SCHEMA, SCORES, SLOT_FACT_SCHEMA
@@ -227,23 +228,20 @@ def labelled_order_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_orders(join_orders_reviews(spark, data_dir))
 
 
-def _labelled_grain(spark, data_dir) -> DataFrame:
-    return grain.project_fact_grain(labelled_order_reviews(spark, data_dir))
-
-
 def project_fact_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled rows narrowed to order, keys and stars; fan-out visible."""
-    return _labelled_grain(spark, data_dir)
+    return grain.project_fact_grain(labelled_order_reviews(spark, data_dir))
 
 
 def distinct_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrowed rows without whole-row repeats."""
-    return grain.distinct_fact_rows(_labelled_grain(spark, data_dir))
+    joined = join_orders_reviews_apart(products_input(spark, data_dir), reviews_input(spark, data_dir))
+    return grain.distinct_fact_rows(grain.project_fact_grain(label_orders(joined)))
 
 
 def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct narrowed rows without null keys."""
-    return grain.drop_null_keys(grain.distinct_fact_rows(_labelled_grain(spark, data_dir)))
+    return grain.drop_null_keys(distinct_fact_rows(spark, data_dir))
 
 
 # ------------------------------------------------------------ slot fact
@@ -283,6 +281,10 @@ def _counts_scores(spark, data_dir) -> DataFrame:
     return aggregates.join_counts_scores(counts, scores, keys=facts.COMPACT_KEYS)
 
 
+def _slot_sums(spark, data_dir) -> DataFrame:
+    return aggregates.agg_orders_and_scores(_slot_grain(spark, data_dir), keys=facts.COMPACT_KEYS)
+
+
 def join_counts_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-slot order counts beside per-slot star sums."""
     return _full_keys(_counts_scores(spark, data_dir), "n_orders", *SCORES)
@@ -290,13 +292,13 @@ def join_counts_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-slot counts with score_n_orders, the sum of the star counts."""
-    out = aggregates.add_score_total(_counts_scores(spark, data_dir))
+    out = aggregates.add_score_total(_slot_sums(spark, data_dir))
     return _full_keys(out, "n_orders", *SCORES, "score_n_orders")
 
 
 def tag_app(spark: SparkSession, data_dir: str, app: str = "rappi") -> DataFrame:
     """Per-slot counts stamped with the run's app code."""
-    out = scalars.tag_app(aggregates.add_score_total(_counts_scores(spark, data_dir)), app)
+    out = scalars.tag_app(aggregates.add_score_total(_slot_sums(spark, data_dir)), app)
     return _full_keys(out, "n_orders", *SCORES, "score_n_orders", "app")
 
 
@@ -306,6 +308,12 @@ def fact_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.slot_fact(lines, reviews, config.resolve_app(APP)[1])
 
 
+def fact_slot_country_cl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slot fact of country CL, all history."""
+    lines = products_input(spark, data_dir, country="CL")
+    return facts.slot_fact(lines, reviews_input(spark, data_dir, country="CL"), config.resolve_app(APP)[1])
+
+
 def fact_slot_recent(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Slot fact over the incremental window of ``as_of``."""
     lines, reviews = _inputs(spark, data_dir, history=False, as_of=as_of)
@@ -422,6 +430,16 @@ def ops_scores_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.scores_overall(fact_slot(spark, data_dir))
 
 
+def ops_branch_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, mean stars and main complaint per branch and month."""
+    return reports.branch_months(fact_slot(spark, data_dir), fact_options(spark, data_dir))
+
+
+def ops_branch_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One settled name, brand and country per branch, over all order lines."""
+    return reports.branch_master(order_lines(spark, data_dir))
+
+
 def product_coeff_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 10th-50th percentiles of days per review across products."""
     return reports.coeff_percentiles(review_coeff(spark, data_dir))
@@ -507,6 +525,14 @@ def save_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def product_fact_save(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product table after a history save of the product fact."""
+    path = working_copies(spark, data_dir, ["product"])["product"]
+    table = ParquetFactTable(spark, path, PRODUCT_FACT_SCHEMA)
+    table.replace(fact_products(spark, data_dir), SCOPE)
+    return table.read()
+
+
 def option_fact_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The option table after an incremental save of the option fact."""
     path = working_copies(spark, data_dir, ["option"])["option"]
@@ -534,6 +560,14 @@ def ops_facts_history_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run_facts_job(spark, _job_inputs(data_dir), tables, params)
 
 
+def ops_facts_peya_history_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a history run for AR and app PEYA leaves stored in its scope."""
+    tables = working_copies(spark, data_dir)
+    params = config.RunParams(country=COUNTRY, app="PEYA", history=True)
+    job.run_facts_job(spark, _job_inputs(data_dir), tables, params)
+    return job.summarize_stored(spark, tables, {"country": COUNTRY, "app": params.app_tag})
+
+
 def ops_facts_incremental_run(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Summary of an incremental run of the whole job for AR/RP."""
     tables = working_copies(spark, data_dir)

@@ -23,6 +23,7 @@ from slotscore.schemas import (
     OPTION_FACT_SCHEMA,
     PRODUCT_FACT_SCHEMA,
     RUN_SUMMARY_SCHEMA,
+    SCORES,
     SLOT_FACT_SCHEMA,
 )
 from slotscore.sinks.parquet_table import ParquetFactTable
@@ -94,6 +95,26 @@ def summarize(name: str, written: DataFrame) -> tuple:
     return (FACT_TABLE_NAMES[name], row["rows"], row["total"] or 0, row["first"], row["last"])
 
 
+def summarize_stored(spark: SparkSession, tables: Mapping[str, str], scope: Mapping[str, str]) -> DataFrame:
+    """Per fact table: number, total measure, stars and dates of the rows
+    stored for ``scope``; 0 and null dates if there are none."""
+    out = None
+    for name in FACT_ORDER:
+        stored = ParquetFactTable(spark, tables[name], FACT_SCHEMAS[name]).read()
+        stored = stored.where((F.col("country") == scope["country"]) & (F.col("app") == scope["app"]))
+        stars = sum((F.coalesce(F.sum(s), F.lit(0)) for s in SCORES), F.lit(0))
+        one = stored.agg(
+            F.lit(FACT_TABLE_NAMES[name]).alias("fact_table"),
+            F.count(F.lit(1)).alias("rows_written"),
+            F.coalesce(F.sum(FACT_TOTALS[name]), F.lit(0)).alias("total"),
+            stars.cast("bigint").alias("n_stars"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+        )
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
 def save_fact(
     table: ParquetFactTable, name: str, batch: DataFrame, params: config.RunParams, scope: Mapping[str, str] | None
 ) -> tuple:
@@ -136,8 +157,11 @@ def run_facts_job(
 
 def load_all_scopes(spark: SparkSession, inputs: JobInputs, review_app: str = config.DEFAULT_REVIEW_APP):
     """Product lines of every country and app, tagged, and the reviews of
-    ``review_app`` of every country, for a history run over all scopes."""
-    lines = readers.filter_product_lines(readers.read_order_detail(spark, inputs.order_detail))
+    ``review_app`` of every country, for a history run over all scopes, with
+    the (country, app tag) of each scope.  Fails if any scope would fail when
+    run alone."""
+    every = readers.read_order_detail(spark, inputs.order_detail)
+    lines = readers.filter_product_lines(every)
     tag = None
     for value, code in {v: t for v, t in config.APP_CODES.values()}.items():
         tag = (F.when if tag is None else tag.when)(F.col("app") == F.lit(value), F.lit(code))
@@ -149,7 +173,14 @@ def load_all_scopes(spark: SparkSession, inputs: JobInputs, review_app: str = co
     reviews = readers.require_rows(reviews, "reviews")
     reviews = readers.rename_option(readers.recode_options(reviews))
     readers.fail_on_null_order_time(lines)
-    return lines, reviews
+    found = {(r["country"], r["app"]) for r in every.select("country", "app").distinct().collect()}
+    scopes = {(r["country"], r["app"]): r["app_tag"] for r in lines.select("country", "app", "app_tag").distinct().collect()}
+    if missing := sorted(found - set(scopes)):
+        raise ValueError(f"no product lines for {missing}")
+    reviewed = {r["country"] for r in reviews.select("country").distinct().collect()}
+    if missing := sorted({country for country, _ in scopes} - reviewed):
+        raise ValueError(f"no reviews for {missing}")
+    return lines, reviews, [(country, tag) for (country, _), tag in scopes.items()]
 
 
 def build_all_scope_facts(lines: DataFrame, reviews: DataFrame, params: config.RunParams) -> dict[str, DataFrame]:
@@ -180,10 +211,10 @@ def run_all_scopes(
     facts, app set to each scope's tag.
     """
     params = params or config.RunParams()
-    lines, reviews = load_all_scopes(spark, inputs, params.review_app)
+    lines, reviews, scopes = load_all_scopes(spark, inputs, params.review_app)
     built = build_all_scope_facts(lines, reviews, params)
     out = {}
     for name in FACT_ORDER:
         table = ParquetFactTable(spark, tables[name], FACT_SCHEMAS[name])
-        out[name] = table.replace_scopes(built[name])
+        out[name] = table.replace_scopes(built[name], scopes)
     return out

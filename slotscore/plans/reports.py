@@ -70,3 +70,52 @@ def rating_type_share(reviews: DataFrame) -> DataFrame:
     counts = reviews.groupBy("rating_type").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
     total = reviews.agg(F.count(F.lit(1))).scalar()
     return counts.select("rating_type", "n_rows", (F.col("n_rows") / total).cast("double").alias("share"))
+
+
+def branch_months(slot_fact: DataFrame, option_fact: DataFrame) -> DataFrame:
+    """One row per branch and month of the slot fact: orders, mean stars, mean
+    stars of the calendar month before, and the review reason with the most
+    one- and two-star reviews (the first by code point in a tie)."""
+    month = F.trunc("date", "month").alias("month")
+    stars = sum((F.sum(s) * k for k, s in enumerate(SCORES, 1)), F.lit(0))
+    months = slot_fact.groupBy("branch_id", month).agg(
+        F.sum("n_orders").alias("n_orders"), F.sum("score_n_orders").alias("n_rated"), stars.alias("_stars")
+    )
+    months = months.withColumn("mean_stars", F.when(F.col("n_rated") > 0, F.col("_stars") / F.col("n_rated")))
+    before = months.select("branch_id", F.add_months("month", 1).alias("month"), F.col("mean_stars").alias("mean_stars_before"))
+    complaints = (
+        option_fact.groupBy("branch_id", month, "score_option")
+        .agg(F.sum(F.col("score_1") + F.col("score_2")).alias("n"))
+        .where("n > 0")
+        .groupBy("branch_id", "month")
+        .agg(F.min(F.struct((-F.col("n")).alias("n"), "score_option"))["score_option"].alias("main_complaint"))
+    )
+    return (
+        months.join(before, ["branch_id", "month"], "left")
+        .join(complaints, ["branch_id", "month"], "left")
+        .select("branch_id", "month", "n_orders", "n_rated", "mean_stars", "mean_stars_before", "main_complaint")
+    )
+
+
+def branch_master(lines: DataFrame) -> DataFrame:
+    """One row per branch id of the order lines.
+
+    Name, brand and country are each the value found on the most orders, the
+    smallest in a tie; spaces around text do not count as a difference.
+    """
+    lines = lines.where("branch_id is not null")
+    fields = ["branch_name", "brand_id", "brand_name", "country"]
+    trimmed = [F.trim(c).alias(c) if c != "brand_id" else F.col(c) for c in fields]
+    # Distinct values per order first: an order has many lines, all alike.
+    orders = lines.select("branch_id", "order_id", *trimmed).distinct()
+    out = lines.groupBy("branch_id").agg(
+        F.countDistinct("branch_name").alias("n_spellings"),
+        F.countDistinct("order_id").alias("n_orders"),
+        F.min(F.to_date("created_datetime")).alias("first_date"),
+        F.max(F.to_date("created_datetime")).alias("last_date"),
+    )
+    for field in fields:
+        counted = orders.where(F.col(field).isNotNull()).groupBy("branch_id", field).agg(F.countDistinct("order_id").alias("n"))
+        most = F.min(F.struct((-F.col("n")).alias("n"), field))[field].alias(field)
+        out = out.join(counted.groupBy("branch_id").agg(most), "branch_id", "left")
+    return out.select("branch_id", *fields, "n_spellings", "n_orders", "first_date", "last_date")

@@ -9,31 +9,33 @@ and is not part of the fact's columns.  A table kept by a stream can use
 day partitions (``order_day=<yyyy-MM-dd>``) instead, so that each
 micro-batch rewrites only the days it changes.
 
-Every save first writes what it will publish to a staging folder beside the
-table (``<table>_staging/<scope>``, replaced by the next save of the same
-scope), so the batch is computed once and nothing stored is removed before
-the new rows exist on shared storage.  Stored rows are then replaced only
-through Spark's own overwrite modes:
+Every save first writes its batch to a staging folder beside the table
+(``<table>_staging/<scope>``, replaced by the next save of the same scope), so
+the batch is computed once and nothing stored is removed before the new rows
+exist on shared storage.  Stored rows are then replaced only through Spark's
+own overwrite modes, whatever mode the session prefers:
 
 * replace: the batch's periods are swapped into the scope with dynamic
   partition overwrite and the scope's other periods are emptied (unscoped,
   the whole table is overwritten from the staged batch);
 * append: the staged batch is added;
-* refresh from date: with cutoff = the batch's earliest date, the "tail"
-  (stored rows of the cutoff's period dated before the cutoff, plus the
-  staged batch) is swapped in with dynamic partition overwrite, which writes
-  the periods aside and moves them in only at commit; stored periods after
-  the cutoff that the tail lacks are overwritten with no rows;
-* upsert (for streams): the periods holding changed keys are rewritten the
-  same way.
-
-Every step is a function of the batch and the rows before the cutoff, which
-no step changes, so re-running a save after a failure converges to the same
-table as one clean run.
+* refresh from date: with cutoff = the batch's earliest date, stored rows of
+  the cutoff's period dated before the cutoff are staged too, the periods from
+  the cutoff on are swapped in, and later stored periods that the batch lacks
+  are emptied;
+* upsert (for streams): the periods holding changed keys are staged with
+  their unchanged rows and swapped in.
+
+A swap removes old files before it moves new ones into place, so a stop in
+between could lose rows that are kept from before.  All saves but append
+therefore leave a note of what they are about to publish once everything is
+staged.  The next save of the scope finishes a noted publish before it reads
+or changes anything, which ends with the same table as an undisturbed save.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Mapping, Sequence
 
@@ -133,7 +135,7 @@ class ParquetFactTable:
         """
         path = self._staging_path(items, label)
         typed = self._with_period(cast_to_schema(rows, self.schema))
-        _partitioned_write(typed, self.partition_columns).mode("overwrite").parquet(path)
+        self._write_staged(typed, path)
         staged = self.spark.read.schema(self.stored_schema).parquet(path)
         if items:
             outside = F.lit(False)
@@ -148,10 +150,58 @@ class ParquetFactTable:
         every partition under it, or with ``dynamic`` only those present."""
         rest = [c for c in self.partition_columns if c not in dict(items)]
         writer = _partitioned_write(staged.drop(*[c for c, _ in items]), rest).mode("overwrite")
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         writer.parquet(self._scope_path(items))
 
+    def _write_staged(self, rows: DataFrame, path: str) -> None:
+        writer = _partitioned_write(rows, self.partition_columns).mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(path)
+
+    def _note(self, items, note: Mapping[str, object] | None) -> None:
+        """Record a publish that is about to begin, or that none is open."""
+        row = self.spark.createDataFrame([(json.dumps(note),)], "value string").coalesce(1)
+        row.write.mode("overwrite").text(self._staging_path(items, "publish"))
+
+    def _finish(self, note: Mapping[str, object]) -> None:
+        """Swap staged folders into the table and empty stale periods; doing
+        it again changes nothing more."""
+        items = [tuple(x) for x in note["scope"]]
+        rows = self.spark.read.schema(self.stored_schema).parquet(note["folders"][0])
+        for folder in note["folders"][1:]:
+            rows = rows.unionByName(self.spark.read.schema(self.stored_schema).parquet(folder))
+        self._publish(rows, items, dynamic=note["dynamic"])
+        for values in note["stale"]:
+            self._empty_partition(dict(zip(self.partition_columns, values, strict=True)))
+
+    def _commit(self, items, labels: Sequence[str], stale=(), *, dynamic: bool = True) -> None:
+        """Publish the staged folders named ``labels``, so that a stop at any
+        moment can be made good by the next save."""
+        note = {
+            "scope": [list(x) for x in items],
+            "folders": [self._staging_path(items, label) for label in labels],
+            "stale": [[row[c] for c in self.partition_columns] for row in stale],
+            "dynamic": dynamic,
+        }
+        self._note(items, note)
+        self._finish(note)
+        self._note(items, None)
+
+    def recover(self, scope: Mapping[str, str] | None = None) -> None:
+        """Finish publishes that stopped midway: those of the scope and of
+        whole-table saves, or all without a scope."""
+        items = _scope_items(scope)
+        places = [self._staging_path(items, "publish"), self._staging_path([], "publish")] if items else [f"{self.path}_staging/*/publish"]
+        for place in dict.fromkeys(places):
+            try:
+                notes = self.spark.read.text(place).collect()
+            except AnalysisException as err:
+                if err.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                continue
+            for note in filter(None, (json.loads(row["value"]) for row in notes)):
+                self._finish(note)
+                self._note([tuple(x) for x in note["scope"]], None)
+
     def _empty_partition(self, values: Mapping[str, object]) -> None:
         """Overwrite one stored period partition with no rows."""
         path = "/".join([self.path, *[f"{c}={values[c]}" for c in self.partition_columns]])
@@ -173,10 +223,11 @@ class ParquetFactTable:
         so readers never see the scope without rows; without a scope the
         whole table is overwritten in one write.
         """
+        self.recover(scope)
         items = _scope_items(scope)
         staged = self._stage(batch, items, "batch")
         if not items or not self.exists():
-            self._publish(staged, items, dynamic=False)
+            self._commit(items, ["batch"], dynamic=False)
             return self.visible(staged)
         keys = list(self.partition_columns)
         stale = (
@@ -187,22 +238,23 @@ class ParquetFactTable:
             .join(staged.select(*keys).distinct(), on=keys, how="left_anti")
             .collect()
         )
-        self._publish(staged, items, dynamic=True)
-        for row in stale:
-            self._empty_partition(row.asDict())
+        self._commit(items, ["batch"], stale)
         return self.visible(staged)
 
-    def replace_scopes(self, batch: DataFrame) -> DataFrame:
-        """Replace, for every (country, app) scope present in the batch, the
-        stored rows of that scope by the batch's; other scopes stay.
+    def replace_scopes(self, batch: DataFrame, scopes: Sequence[tuple[str, str]]) -> DataFrame:
+        """Replace the stored rows of every (country, app) in ``scopes`` by the
+        batch's, also where the batch has none; other scopes stay.
 
-        One dynamic overwrite swaps in the batch's months, and stored months
-        of those scopes that the batch lacks are emptied, which together equal
+        One dynamic overwrite swaps in the batch's periods, and stored periods
+        of these scopes that the batch lacks are emptied, which together equal
         one scoped replace per scope.
         """
+        self.recover()
         staged = self._stage(batch, [], "all_scopes")
         keys = list(self.partition_columns)
-        scopes = staged.select(*SCOPE_COLUMNS).distinct()
+        scopes = self.spark.createDataFrame(list(scopes), ", ".join(f"{c} string" for c in SCOPE_COLUMNS))
+        if not staged.join(scopes, list(SCOPE_COLUMNS), "left_anti").isEmpty():
+            raise ValueError("batch has rows outside the given scopes")
         stale = []
         if self.exists():
             stale = (
@@ -213,13 +265,12 @@ class ParquetFactTable:
                 .join(staged.select(*keys).distinct(), on=keys, how="left_anti")
                 .collect()
             )
-        self._publish(staged, [], dynamic=True)
-        for row in stale:
-            self._empty_partition(row.asDict())
+        self._commit([], ["all_scopes"], stale)
         return self.visible(staged)
 
     def append(self, batch: DataFrame) -> DataFrame:
         """Add the batch's rows; nothing stored is removed."""
+        self.recover()
         staged = self._stage(batch, [], "append")
         _partitioned_write(staged, self.partition_columns).mode("append").parquet(self.path)
         return self.visible(staged)
@@ -228,39 +279,36 @@ class ParquetFactTable:
         """Replace the scope's stored rows dated on or after the batch's
         earliest date by the batch, even on days the batch has no row for.
         An empty batch changes nothing."""
+        self.recover(scope)
         items = _scope_items(scope)
         staged = self._stage(batch, items, "batch")
         cutoff = staged.agg(F.min("date")).first()[0]
         if cutoff is None:
             return self.visible(staged)
         if not self.exists():
-            self._publish(staged, items, dynamic=True)
+            self._commit(items, ["batch"])
             return self.visible(staged)
         first_period = cutoff.strftime(self._period_strftime)
         stored = self._read_stored().where(_in_scope(items) & (F.col(self.period_column) >= F.lit(first_period)))
-        # The tail reads stored rows of the periods it replaces: dynamic
-        # partition overwrite writes the new files aside and swaps the
-        # periods only when the job commits, after every read is done.
-        tail = stored.where(F.col("date") < F.lit(cutoff)).unionByName(staged)
+        self._write_staged(stored.where(F.col("date") < F.lit(cutoff)), self._staging_path(items, "kept"))
+        kept = self.spark.read.schema(self.stored_schema).parquet(self._staging_path(items, "kept"))
         keys = list(self.partition_columns)
         stale = (
             stored.select(*keys)
             .distinct()
-            .join(tail.select(*keys).distinct(), on=keys, how="left_anti")
+            .join(kept.unionByName(staged).select(*keys).distinct(), on=keys, how="left_anti")
             .collect()
         )
-        self._publish(tail, items, dynamic=True)
-        for row in stale:
-            self._empty_partition(row.asDict())
+        self._commit(items, ["batch", "kept"], stale)
         return self.visible(staged)
 
-
     def upsert(self, changes: DataFrame, keys: Sequence[str], present: str = "present") -> None:
         """Apply absolute per-key changes: a row whose ``present`` is true
         replaces the stored row with the same ``keys`` (or is added); one whose
         ``present`` is false removes it.  Only the periods holding a changed
         key are rewritten.  Applying the same changes twice changes nothing
         more."""
+        self.recover()
         changes = self._with_period(changes).persist()
         try:
             parts = list(self.partition_columns)
@@ -282,11 +330,11 @@ class ParquetFactTable:
                 stored = self._read_stored().where(in_touched)
                 kept = stored.join(changes.select(*keys), on=list(keys), how="left_anti")
                 new_rows = kept.unionByName(new_rows)
-            remaining = {tuple(r) for r in new_rows.select(*parts).distinct().collect()}
-            self._publish(new_rows, [], dynamic=True)
-            for row in touched:
-                if tuple(row) not in remaining:
-                    self._empty_partition(row.asDict())
+            folder = self._staging_path([], "upsert")
+            self._write_staged(new_rows, folder)
+            staged = self.spark.read.schema(self.stored_schema).parquet(folder)
+            remaining = {tuple(r) for r in staged.select(*parts).distinct().collect()}
+            self._commit([], ["upsert"], [row for row in touched if tuple(row) not in remaining])
         finally:
             changes.unpersist()
 
@@ -295,5 +343,5 @@ def seed_table(table: ParquetFactTable, rows: DataFrame) -> ParquetFactTable:
     """Store ``rows`` (for example an exported fact table) as the table's
     whole content, in the table layout."""
     typed = table._with_period(cast_to_schema(rows, table.schema))
-    _partitioned_write(typed, table.partition_columns).mode("overwrite").parquet(table.path)
+    table._publish(typed, [], dynamic=False)
     return table

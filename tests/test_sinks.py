@@ -1,8 +1,10 @@
 """Saving facts: scoped and unscoped replace, append and refresh."""
 
 import datetime as dt
+import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from slotscore.schemas import SLOT_FACT_SCHEMA
 from slotscore.sinks.parquet_table import ParquetFactTable, seed_table
@@ -18,10 +20,13 @@ NEW = [fact_row("AR", 2, 2)]
 SCOPE = {"country": "AR", "app": "RP"}
 
 
-@pytest.fixture
-def table(spark, tmp_path):
+@pytest.fixture(params=["static", "dynamic"])
+def table(spark, tmp_path, request):
+    """A stored table, under both overwrite modes that a session may prefer."""
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", request.param)
     t = ParquetFactTable(spark, str(tmp_path / "slot"), SLOT_FACT_SCHEMA)
-    return seed_table(t, spark.createDataFrame(OLD, SLOT_FACT_SCHEMA))
+    yield seed_table(t, spark.createDataFrame(OLD, SLOT_FACT_SCHEMA))
+    spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
 
 
 def _content(t):
@@ -82,16 +87,59 @@ def test_batch_outside_scope_is_refused(spark, table):
     assert _content(table) == sorted((r[5], 1, r[4].day, r[12]) for r in OLD)
 
 
-def test_replace_scopes_touches_only_batch_scopes(spark, table):
+def test_replace_scopes_touches_only_given_scopes(spark, table):
     table.append(_batch(spark, [fact_row("UY", 9, 3, app="PEYA")]))
-    table.replace_scopes(_batch(spark, [fact_row("AR", 4, 5), fact_row("CL", 6, 6, month=2)]))
+    table.replace_scopes(_batch(spark, [fact_row("AR", 4, 5), fact_row("CL", 6, 6, month=2)]), [("AR", "RP"), ("CL", "RP")])
     got = sorted((r.country, r.app, r.date.month, r.date.day, r.n_orders) for r in table.read().collect())
     assert got == [("AR", "RP", 1, 4, 5), ("CL", "RP", 2, 6, 6), ("UY", "PEYA", 1, 9, 3)]
 
 
-def test_upsert_replaces_adds_and_removes(spark, table):
-    from pyspark.sql import functions as F
+def test_replace_scopes_clears_a_scope_without_rows(spark, table):
+    table.replace_scopes(_batch(spark, [fact_row("AR", 4, 5)]), [("AR", "RP"), ("CL", "RP")])
+    assert _content(table) == [("AR", 1, 4, 5)]
+
+
+def test_replace_then_refresh(spark, table):
+    table.replace(_batch(spark, [fact_row("AR", 1, 5), fact_row("AR", 2, 5, month=2)]), SCOPE)
+    table.refresh_from_date(_batch(spark, [fact_row("AR", 1, 6, month=2)]), SCOPE)
+    assert _content(table) == [("AR", 1, 1, 5), ("AR", 2, 1, 6), ("CL", 1, 3, 1)]
+
+
+def test_two_appends(spark, table):
+    table.append(_batch(spark, [fact_row("AR", 5, 1)]))
+    table.append(_batch(spark, [fact_row("AR", 6, 1, month=2)]))
+    assert len(_content(table)) == len(OLD) + 2
+
+
+def _stop_while_publishing(table, monkeypatch):
+    """The old partition is gone and the new one not yet in place."""
+
+    def stop(self, staged, items, *, dynamic):
+        shutil.rmtree(f"{self.path}/country=AR/app=RP/year_month=2024-01")
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(ParquetFactTable, "_publish", stop)
+
 
+def test_refresh_after_a_stop_loses_no_row(spark, table, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        _stop_while_publishing(table, patch)
+        table.refresh_from_date(_batch(spark, NEW), SCOPE)
+    table.refresh_from_date(_batch(spark, NEW), SCOPE)
+    assert _content(table) == [("AR", 1, 1, 1), ("AR", 1, 2, 2), ("CL", 1, 3, 1)]
+
+
+def test_upsert_after_a_stop_loses_no_row(spark, table, monkeypatch):
+    changes = _batch(spark, [fact_row("AR", 2, 9)]).withColumn("present", F.lit(True))
+    keys = [f.name for f in SLOT_FACT_SCHEMA.fields[:12]] + ["app"]
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        _stop_while_publishing(table, patch)
+        table.upsert(changes, keys)
+    table.upsert(changes, keys)
+    assert _content(table) == [("AR", 1, 1, 1), ("AR", 1, 2, 9), ("AR", 1, 3, 1), ("CL", 1, 3, 1)]
+
+
+def test_upsert_replaces_adds_and_removes(spark, table):
     changes = _batch(spark, [fact_row("AR", 2, 9), fact_row("AR", 5, 4), fact_row("AR", 3, 0)]).withColumn(
         "present", F.col("n_orders") > 0
     )
