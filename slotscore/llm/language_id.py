@@ -134,7 +134,7 @@ def fit_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LAN
             number = F.lit(0)
             for i, members in enumerate(families.values()):
                 number = F.when(F.col("lang").isin(members), i).otherwise(number)
-            fitted = LogisticRegression(family="multinomial", maxIter=30, regParam=0.001).fit(
+            fitted = LogisticRegression(family="multinomial", maxIter=15, tol=1e-4, regParam=0.001).fit(
                 sample.withColumn("label", number.cast("double"))
             )
             weights, constants = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
@@ -142,7 +142,7 @@ def fit_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LAN
         pair_weights, pair_constants = np.zeros((len(pairs), size)), np.zeros(len(pairs))
         for i, (a, b) in enumerate(pairs):
             both = sample.where(F.col("lang").isin(a, b)).withColumn("label", (F.col("lang") == a).cast("double"))
-            fitted = LinearSVC(maxIter=30, regParam=0.001).fit(both)
+            fitted = LinearSVC(maxIter=15, tol=1e-4, regParam=0.001).fit(both)
             pair_weights[i], pair_constants[i] = fitted.coefficients.toArray(), fitted.intercept
     finally:
         sample.unpersist()
