@@ -23,6 +23,7 @@ cannot link or that are already known to be connected.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,7 +38,10 @@ from slotscore.llm.word_scan import byte_classes, mixed, scan_words, shingles, t
 SHINGLE_WORDS = 5
 PERCENT = 75
 SPACES = b"\t\n\x0b\x0c\r "
-COUNT_BITS = 17
+# Shingles are counted in 2^COUNT_BITS bins, handed on in blocks of BLOCK_BINS.
+# In a coarser table a shingle of some hundred documents drowns among single ones.
+COUNT_BITS = 20
+BLOCK_BINS = 1 << 14
 FILTER_BITS = 26
 BINS = 128
 # A shingle counted this often has its rows spread over SPREAD tasks.
@@ -73,7 +77,9 @@ def _signatures(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _summarise(width: int):
-    """Per document (doc_id, size, node); per task also (bin, count) rows."""
+    """Per document (doc_id, size, node); per task also its shingle counts as
+    (block, packed counts of the block's bins)."""
+    names = ["doc_id", "n_shingles", "node", "block", "counts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNT_BITS, np.int64)
@@ -90,20 +96,41 @@ def _summarise(width: int):
                     pa.array(np.concatenate(sizes) if sizes else [], pa.int64()),
                     pa.array(np.concatenate(nodes) if nodes else [], pa.int64()),
                     pa.nulls(rows, pa.int32()),
-                    pa.nulls(rows, pa.int64()),
+                    pa.nulls(rows, pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "node", "bin", "count"],
+                names,
             )
-        held = np.flatnonzero(counts)
+        blocks = counts.reshape(-1, BLOCK_BINS)
+        held = np.flatnonzero(blocks.any(axis=1))
         none = pa.nulls(len(held), pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [none, none, none, pa.array(held, pa.int32()), pa.array(counts[held])],
-            ["doc_id", "n_shingles", "node", "bin", "count"],
-        )
+        packed = pa.array([zlib.compress(blocks[i].tobytes(), 1) for i in held], pa.binary())
+        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(held, pa.int32()), packed], names)
 
     return run
 
 
+def _summed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tasks' packed counts added up, one row per block."""
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, packed in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist(), strict=True):
+            counts = np.frombuffer(zlib.decompress(packed), np.int64)
+            totals[block] = totals[block] + counts if block in totals else counts
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(list(totals), pa.int32()), pa.array([c.tobytes() for c in totals.values()], pa.binary())], ["block", "counts"]
+    )
+
+
+def _shingle_counts(summary: DataFrame) -> np.ndarray:
+    """How many documents hold a shingle of each bin."""
+    blocks = summary.where("block is not null").select("block", "counts").repartition("block")
+    summed = blocks.mapInArrow(_summed_blocks, "block int, counts binary").toArrow()
+    counts = np.zeros(((1 << COUNT_BITS) // BLOCK_BINS, BLOCK_BINS), np.int64)
+    for block, held in zip(summed.column("block").to_pylist(), summed.column("counts").to_pylist(), strict=True):
+        counts[block] = np.frombuffer(held, np.int64)
+    return counts.reshape(-1)
+
+
 def _prefix_length(sizes: np.ndarray, percent: int) -> np.ndarray:
     return sizes - (sizes * percent + 99) // 100 + 1
 
@@ -318,12 +345,9 @@ def similar_documents(documents: DataFrame, width: int = SHINGLE_WORDS, percent:
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     summary = stored(
-        texts.mapInArrow(_summarise(width), "doc_id long, n_shingles long, node long, bin int, count long"), "shingle-counts"
+        texts.mapInArrow(_summarise(width), "doc_id long, n_shingles long, node long, block int, counts binary"), "shingle-counts"
     )
-    counted = summary.where("bin is not null").groupBy("bin").agg(F.sum("count").alias("count")).toArrow()
-    frequency = np.zeros(1 << COUNT_BITS, np.int64)
-    frequency[counted.column("bin").to_numpy()] = counted.column("count").to_numpy()
-    counts = spark.sparkContext.broadcast(frequency)
+    counts = spark.sparkContext.broadcast(_shingle_counts(summary))
 
     prefixes = texts.select("text").mapInArrow(
         _prefixes(counts, width, percent), "key long, node long, size int, place int, salt int"
@@ -341,7 +365,7 @@ def similar_documents(documents: DataFrame, width: int = SHINGLE_WORDS, percent:
         links = links.union(_linked(rest, texts, width, percent))
         components = stored(connected_components(links), "components")
 
-    rows = summary.where("bin is null")
+    rows = summary.where("block is null")
     classes = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("_first"))
     rooted = classes.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = rooted.groupBy("root").agg(F.min("_first").alias("component_id"))
