@@ -121,8 +121,9 @@ def mix_sources(
     shards = max(1, -(-corpus_words // shard_words))
     blocks = -(-corpus_words // block_words)
 
+    # Each step reads the short table before it several times, so it is stored.
     targets = source_targets(sizes, weights, max_repeats).withColumns({"_all": F.lit(0), "_blocks": F.lit(blocks)})
-    sources = highest_quotients(targets, "_all", "source_no", "target", "_blocks").select(
+    sources = highest_quotients(stored(targets, "mix-targets"), "_all", "source_no", "target", "_blocks").select(
         "source", "source_no", "source_size", "target", F.col("quota").alias("_source_quota")
     )
     sharded = sizes.withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(shards)))
@@ -132,7 +133,7 @@ def mix_sources(
         .join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
         .drop("_source")
     )
-    quotas = highest_quotients(cells, "source_no", "_shard", "_length", "_source_quota").select(
+    quotas = highest_quotients(stored(cells, "mix-shards"), "source_no", "_shard", "_length", "_source_quota").select(
         F.col("source").alias("_source"),
         F.col("_shard").alias("_cell"),
         "source_no",
