@@ -10,7 +10,8 @@ cannot link or that are already known to be connected.
 2. Each class orders its shingles from rare to frequent by these counts.  Two
    similar sets must share a shingle among the first (1 - t) * size + 1 of
    both, so only this prefix is joined.  Frequent shingles stand last and
-   rarely enter it.
+   rarely enter it.  They must also share m among the first (1 - t) * size + m,
+   so a single phrase that two texts share by chance makes no candidate.
 3. Classes that share a prefix shingle are compared with one hub of that
    shingle first: as many pairs as rows, however large the group.  What is
    then connected needs no further comparison; the pairs that are left over
@@ -44,6 +45,10 @@ COUNT_BITS = 20
 BLOCK_BINS = 1 << 14
 FILTER_BITS = 26
 BINS = 128
+# Prefix shingles that a pair must share: one, and one more for every so many in
+# the smaller set, since longer texts share more phrases by chance.
+SHARED_STEP = 50
+MOST_SHARED = 4
 # A shingle counted this often has its rows spread over SPREAD tasks.
 FREQUENT = 100_000
 SPREAD = 1024
@@ -132,7 +137,8 @@ def _shingle_counts(summary: DataFrame) -> np.ndarray:
 
 
 def _prefix_length(sizes: np.ndarray, percent: int) -> np.ndarray:
-    return sizes - (sizes * percent + 99) // 100 + 1
+    shared = np.minimum(1 + sizes // SHARED_STEP, MOST_SHARED)
+    return np.minimum(sizes, sizes - (sizes * percent + 99) // 100 + shared)
 
 
 def _prefixes(counts, width: int, percent: int):
@@ -178,14 +184,18 @@ def _prefixes(counts, width: int, percent: int):
 
 
 def _shared_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by ``key``, those whose key another row has too, and all
-    rows of frequent shingles, whose rows are spread over several tasks."""
+    """Of rows sorted by ``key`` and ``node``, one for each class whose key
+    another class has too, and one for each class of a frequent shingle, whose
+    rows are spread over several tasks."""
     held, held_shared = None, False
     for batch in batches:
         if not batch.num_rows:
             continue
         table = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
-        keys = table.column("key").to_numpy()
+        keys, nodes = table.column("key").to_numpy(), table.column("node").to_numpy()
+        new = np.ones(len(keys), bool)
+        new[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])
+        table, keys = table.filter(pa.array(new)), keys[new]
         shared = table.column("salt").to_numpy() > 0
         same = keys[1:] == keys[:-1]
         shared[1:] |= same
@@ -202,6 +212,11 @@ def _needed(a: Column, b: Column, percent: int) -> Column:
     return F.ceil((a + b) * percent / F.lit(100 + percent))
 
 
+def _leading(rows: DataFrame, percent: int) -> DataFrame:
+    """Rows of the prefix in which linked classes share at least one shingle."""
+    return rows.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100))
+
+
 def _may_link(a: str, b: str, percent: int) -> Column:
     """Length and positional filter for a pair that shares a shingle: the
     smaller set must be large enough, and so must what stands behind the
@@ -215,6 +230,17 @@ def _pair(a: Column, b: Column) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _sharing(pairs: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
+    """The pairs that share as many prefix shingles as linked ones must."""
+    held = shared.groupBy("node").agg(F.collect_set("key").alias("held"), F.first("size").alias("size"))
+    x, y = (held.select(F.col("node").alias(c), F.struct("held", "size").alias(f"_{c}")) for c in ("a", "b"))
+    size_a, size_b = F.col("_a.size"), F.col("_b.size")
+    by_size = F.floor(F.least(size_a, size_b) / SHARED_STEP) + 1
+    least = F.least(by_size, F.lit(MOST_SHARED), _needed(size_a, size_b, percent))
+    enough = F.size(F.array_intersect("_a.held", "_b.held")) >= least
+    return pairs.join(x, "a").join(y, "b").where(enough).select("a", "b")
+
+
 def _with_component(rows: DataFrame, components: DataFrame | None) -> DataFrame:
     """Rows with ``part``, the component that their class is known to be in."""
     if components is None:
@@ -353,14 +379,15 @@ def similar_documents(documents: DataFrame, width: int = SHINGLE_WORDS, percent:
         _prefixes(counts, width, percent), "key long, node long, size int, place int, salt int"
     )
     shared = stored(
-        prefixes.repartition("key", "salt").sortWithinPartitions("key").mapInArrow(_shared_rows, prefixes.schema).drop("salt"),
+        prefixes.repartition("key", "salt").sortWithinPartitions("key", "node").mapInArrow(_shared_rows, prefixes.schema).drop("salt"),
         "shared-shingles",
     )
-    first = stored(_hub_pairs(_with_component(shared, None), percent), "hub-pairs")
+    leading = _leading(shared, percent)
+    first = stored(_sharing(_hub_pairs(_with_component(leading, None), percent), shared, percent), "hub-pairs")
     links = _linked(first, texts, width, percent)
     components = stored(connected_components(links), "components")
-    rest = _open_pairs(_with_component(shared, components), percent).join(first, ["a", "b"], "left_anti")
-    rest = stored(rest, "open-pairs")
+    rest = _open_pairs(_with_component(leading, components), percent).join(first, ["a", "b"], "left_anti")
+    rest = stored(_sharing(rest, shared, percent), "open-pairs")
     if not rest.isEmpty():
         links = links.union(_linked(rest, texts, width, percent))
         components = stored(connected_components(links), "components")
