@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from slotscore.llm import benchmark_overlap, jaccard_join, language_id, source_mixing, token_store
 from slotscore.llm.queries import tokenizer_file
 from slotscore.llm.storage import read_table, stored
+from slotscore.llm.text_columns import same_row
 from slotscore.session import new_work_dir
 
 
@@ -24,16 +25,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every near-duplicate group."""
-    groups = jaccard_join.similar_documents(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    groups = stored(jaccard_join.similar_documents(docs), "groups")
+    rows = groups.groupBy(F.col("doc_id").alias("_known_id"), F.col("text_key").alias("_known_key"))
+    counted = rows.agg(F.first("is_first").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    once = docs.join(counted.where("not _first or _rows > 1"), same_row("_known_id", "_known_key"), "left_anti")
+    repeated = docs.join(counted.where("_first and _rows > 1"), same_row("_known_id", "_known_key"), "left_semi")
+    return once.union(repeated.dropDuplicates(["doc_id", "text"])).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     found = benchmark_overlap.benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark"))
-    leaks = found.where("contaminated").select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    leaks = found.where("contaminated").select(F.col("doc_id").alias("_known_id"), F.col("text_key").alias("_known_key"))
+    return docs.join(leaks, same_row("_known_id", "_known_key"), "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

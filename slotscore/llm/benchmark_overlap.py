@@ -219,7 +219,7 @@ def benchmark_overlap(
 
     Needs ``doc_id`` and ``text`` of documents, ``item_id`` and ``text`` of
     the benchmark; A-Z equals a-z.  Returns doc_id, n_words, n_hit, items (the
-    sorted ids, as strings) and contaminated.  Null and empty texts have no
+    sorted ids, as strings), contaminated and text_key, the text's hash.  Null and empty texts have no
     words and match nothing; an item without id counts under the empty name.
     Repeated rows are judged alike.
     """
@@ -257,5 +257,5 @@ def benchmark_overlap(
     n_hit = F.coalesce(_covered(F.col("runs")), F.lit(0).cast("long"))
     names = F.array_sort(F.array_distinct(F.coalesce("items", F.array().cast("array<string>"))))
     return summary.join(hits, same, "left").select(
-        "doc_id", "n_words", n_hit.alias("n_hit"), names.alias("items"), (n_hit > 0).alias("contaminated")
+        "doc_id", "n_words", n_hit.alias("n_hit"), names.alias("items"), (n_hit > 0).alias("contaminated"), "text_key"
     )

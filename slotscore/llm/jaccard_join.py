@@ -84,7 +84,7 @@ def _signatures(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
 def _summarise(width: int):
     """Per document (doc_id, size, node); per task also its shingle counts as
     (block, packed counts of the block's bins)."""
-    names = ["doc_id", "n_shingles", "node", "block", "counts"]
+    names = ["doc_id", "text_key", "n_shingles", "node", "block", "counts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNT_BITS, np.int64)
@@ -98,6 +98,7 @@ def _summarise(width: int):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
+                    batch.column("text_key"),
                     pa.array(np.concatenate(sizes) if sizes else [], pa.int64()),
                     pa.array(np.concatenate(nodes) if nodes else [], pa.int64()),
                     pa.nulls(rows, pa.int32()),
@@ -109,7 +110,7 @@ def _summarise(width: int):
         held = np.flatnonzero(blocks.any(axis=1))
         none = pa.nulls(len(held), pa.int64())
         packed = pa.array([zlib.compress(blocks[i].tobytes(), 1) for i in held], pa.binary())
-        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(held, pa.int32()), packed], names)
+        yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array(held, pa.int32()), packed], names)
 
     return run
 
@@ -367,11 +368,18 @@ def similar_documents(documents: DataFrame, width: int = SHINGLE_WORDS, percent:
     of fewer than ``width`` words is one shingle; a text without words, or a
     null one, has none, links with nothing and is its own group.  A row
     without doc_id gets the smallest id of its group, if there is one.
+
+    ``is_first`` marks the document that stands for its group.  Where ids
+    repeat, ``text_key``, the text's hash, tells the rows apart; rows that
+    repeat both are marked alike.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     summary = stored(
-        texts.mapInArrow(_summarise(width), "doc_id long, n_shingles long, node long, block int, counts binary"), "shingle-counts"
+        texts.mapInArrow(
+            _summarise(width), "doc_id long, text_key long, n_shingles long, node long, block int, counts binary"
+        ),
+        "shingle-counts",
     )
     counts = spark.sparkContext.broadcast(_shingle_counts(summary))
 
@@ -393,12 +401,16 @@ def similar_documents(documents: DataFrame, width: int = SHINGLE_WORDS, percent:
         components = stored(connected_components(links), "components")
 
     rows = summary.where("block is null")
-    classes = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("_first"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    classes = rows.where("n_shingles > 0").groupBy("node").agg(F.min(place).alias("_first"))
     rooted = classes.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    groups = rooted.groupBy("root").agg(F.min("_first").alias("component_id"))
-    members = rooted.join(groups, "root").select("node", "component_id")
+    groups = rooted.groupBy("root").agg(F.min("_first").alias("_head"))
+    members = rooted.join(groups, "root").select("node", "_head")
+    linked = F.col("n_shingles") > 0
     return rows.join(members, "node", "left").select(
         "doc_id",
         "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.when(linked, F.col("_head.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        "text_key",
+        (~linked | (F.col("doc_id").eqNullSafe(F.col("_head.doc_id")) & (F.col("text_key") == F.col("_head.text_key")))).alias("is_first"),
     )

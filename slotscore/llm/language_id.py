@@ -117,11 +117,13 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE, seed: int = SEED) -> LanguageModel:
-    """Fit on ``text`` and ``lang``; rows with a null in either are left out."""
+    """Fit on ``text`` and ``lang``; rows with a null in either are left out.
+    Without any labelled text the model knows only 'und'."""
     known = labelled.select("text", "lang").where("text is not null and lang is not null")
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled texts to learn languages from")
+        none = np.zeros((0, 1 << BIN_BITS))
+        return LanguageModel([[UNKNOWN]], np.zeros((1, 1 << BIN_BITS)), np.zeros(1), [], none, np.zeros(0))
     fractions = {lang: min(1.0, sample_per_language / n) for lang, n in counts.items()}
     langs = sorted(counts)
     families = {name: [x for x in langs if family(x) == name] for name in sorted({family(x) for x in langs})}

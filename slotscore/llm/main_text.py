@@ -141,7 +141,7 @@ def fit_trees(
     pages: DataFrame, sample_pages: int = SAMPLE_PAGES, variants: int = VARIANTS, trees: int = TREES, depth: int = DEPTH
 ) -> BoostedTrees:
     """Learn from about ``sample_pages`` pages of ``pages`` (``html``) that
-    mark their article."""
+    mark their article.  Where none does, every block counts as main text."""
     spark = pages.sparkSession
     marked = pages.select("html").where(F.col("html").rlike(r"(?i)</(article|main)\s*>"))
     fraction = min(1.0, sample_pages / max(1, pages.count()))
@@ -149,7 +149,8 @@ def fit_trees(
     rows = rows.select("label", array_to_vector("values").alias("features")).persist()
     try:
         if rows.select("label").distinct().count() < 2:
-            raise ValueError("no pages that mark their article to learn from")
+            leaf = np.zeros(1, np.int64)
+            return BoostedTrees(leaf, leaf, np.zeros(1), leaf, leaf, np.ones(1), depth)
         model = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=32, seed=SEED, stepSize=0.3).fit(rows)
     finally:
         rows.unpersist()

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotscore.llm.storage import stored
-from slotscore.llm.text_columns import word_count
+from slotscore.llm.text_columns import same_row, word_count
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
@@ -110,13 +110,14 @@ def mix_sources(
     """How many words the mix takes of every document.
 
     Needs ``doc_id``, ``text`` and ``source``; other columns are ignored.
-    Returns doc_id, size, source_size, target and taken.  ``weights`` repeat
+    Returns doc_id, size, source_size, target, taken and text_key, the text's
+    hash.  ``weights`` repeat
     over the sources in code point order.  A null text has size 0 and is taken
     0 times; a null source is a source of its own.  Repeated rows count as
     separate documents.  No document is taken more than ``max_repeats`` times,
     and equal input gives equal output.
     """
-    sizes = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+    sizes = stored(documents.select("doc_id", F.xxhash64("text").alias("text_key"), "source", word_count(F.col("text")).alias("size")), "mix-sizes")
     corpus_words = sizes.agg(F.sum("size")).first()[0] or 0
     shards = max(1, -(-corpus_words // shard_words))
     blocks = -(-corpus_words // block_words)
@@ -142,7 +143,7 @@ def mix_sources(
         "_length",
         F.least(F.col("quota") * block_words, F.col("_length") * max_repeats).alias("_take"),
     )
-    line = Window.partitionBy("source", "_shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
+    line = Window.partitionBy("source", "_shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size", "text_key")
     placed = sharded.withColumn("_end", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0)))
     joined = placed.join(quotas, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_shard") == F.col("_cell")))
 
@@ -154,20 +155,21 @@ def mix_sources(
     start, end = F.col("_end") - F.col("size"), F.col("_end")
     partly = _overlap(start, end, run, run + rest) + _overlap(start, end, run - length, run + rest - length)
     taken = (rounds * F.col("size") + partly).cast("long")
-    return joined.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    return joined.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "text_key")
 
 
 def repeat_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
     """The mixed corpus: each document as many times as the mix takes it,
     rounded to whole documents; the columns of ``documents``.
 
-    ``doc_id`` must be unique in both; documents of which the mix takes less
-    than half are left out.
+    Rows of equal id and text share what the mix takes of them.  Documents of
+    which it takes less than half are left out.
     """
-    copies = F.round(F.col("taken") / F.col("size")).cast("int")
-    chosen = mix.where(F.col("size") > 0).select(F.col("doc_id").alias("_mixed_id"), copies.alias("_copies"))
+    copies = F.round(F.sum("taken") / F.sum("size")).cast("int")
+    rows = mix.where(F.col("size") > 0).groupBy(F.col("doc_id").alias("_mixed_id"), F.col("text_key").alias("_mixed_key"))
+    chosen = rows.agg(copies.alias("_copies")).where("_copies > 0")
     return (
-        documents.join(chosen.where("_copies > 0"), F.col("doc_id") == F.col("_mixed_id"))
+        documents.join(chosen, same_row("_mixed_id", "_mixed_key"))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
         .select(*documents.columns)
     )

@@ -18,6 +18,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def same_row(id_column: str, key_column: str) -> Column:
+    """Whether ``doc_id`` and the hash of ``text`` equal these columns, nulls
+    included."""
+    return F.col("doc_id").eqNullSafe(F.col(id_column)) & F.xxhash64("text").eqNullSafe(F.col(key_column))
+
+
 def words(text: Column) -> Column:
     """The words of a text in order; empty for null."""
     return F.coalesce(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
