@@ -2,8 +2,9 @@
 
 Rules fit a host with all its subdomains and a path prefix; the longest that
 fits decides.  Other addresses are judged by association rules: FP-growth
-finds token combinations of labelled addresses that mostly lead to unwanted
-pages, and an address that holds such a combination is blocked.  Mined rules
+finds token combinations that unwanted addresses share, those seldom found on
+other labelled addresses become rules, and an address that holds such a
+combination is blocked.  Mined rules
 are matched through an inverted index: each rule is filed under one token,
 addresses meet only the rules filed under their own tokens, and the rest of
 the rule is checked there.
@@ -17,6 +18,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotscore.llm.storage import stored
+
 # (host, path prefix, verdict)
 RULES = (
     ("net", "/", "block"),
@@ -24,7 +27,6 @@ RULES = (
     ("example.com", "/de/", "block"),
     ("org", "/fr/", "allow"),
 )
-MIN_SUPPORT = 0.002
 MIN_EXAMPLES = 20
 MIN_CONFIDENCE = 0.8
 UNWANTED = "unwanted page"
@@ -59,44 +61,49 @@ def url_tokens(url: Column) -> Column:
     return F.coalesce(F.array_distinct(tokens), F.array().cast("array<string>"))
 
 
-def mine_rules(
-    labelled: DataFrame,
-    min_support: float = MIN_SUPPORT,
-    min_examples: int = MIN_EXAMPLES,
-    min_confidence: float = MIN_CONFIDENCE,
-) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_examples: int = MIN_EXAMPLES, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Token combinations that lead to unwanted pages: columns ``tokens`` and
     ``confidence``.  ``labelled`` has ``url`` and a boolean ``unwanted``; rows
-    with a null in either are left out.  A combination must be found on a
-    share of ``min_support`` and on ``min_examples`` of the unwanted rows."""
+    with a null in either are left out.  A combination must be found on
+    ``min_examples`` of the unwanted rows, however many rows are labelled, and
+    at least ``min_confidence`` of all rows that hold it must be unwanted."""
     marked = labelled.where(F.col("url").isNotNull() & F.col("unwanted").isNotNull())
-    label = F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array().cast("array<string>"))
-    baskets = marked.select(F.concat(url_tokens(F.col("url")), label).alias("items"))
-    support = min(1.0, max(min_support, min_examples / max(1, baskets.count())))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
-    return model.associationRules.where(F.array_contains("consequent", UNWANTED)).select(
-        F.col("antecedent").alias("tokens"), "confidence"
-    )
+    baskets = stored(marked.select(url_tokens(F.col("url")).alias("items"), "unwanted"), "url-tokens")
+    unwanted = baskets.where("unwanted")
+    # Half an example less keeps the product with the row count from rounding up.
+    support = min(1.0, (min_examples - 0.5) / max(1, unwanted.count()))
+    model = FPGrowth(itemsCol="items", minSupport=support).fit(unwanted)
+    found = stored(model.freqItemsets.where(F.col("freq") >= min_examples), "url-combinations")
+
+    # Rows that agree in all tokens that matter are counted as one.
+    single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("_token"))
+    tokens = baskets.select(F.monotonically_increasing_id().alias("_row"), F.explode("items").alias("_token"))
+    held = tokens.join(single, "_token").groupBy("_row").agg(F.sort_array(F.collect_list("_token")).alias("_held"))
+    kinds = held.groupBy("_held").agg(F.count(F.lit(1)).alias("_rows"))
+    counted = _holding(kinds, found.withColumnRenamed("items", "tokens")).groupBy("tokens", "freq").agg(F.sum("_rows").alias("_all"))
+    return counted.select("tokens", (F.col("freq") / F.col("_all")).alias("confidence")).where(F.col("confidence") >= min_confidence)
+
+
+def _holding(rows: DataFrame, combinations: DataFrame) -> DataFrame:
+    """Pairs of a row and a combination whose ``tokens`` are all in ``_held``.
+
+    FP-growth lists a combination's rarest token first; filed under it, a
+    combination meets the fewest rows."""
+    index = combinations.withColumn("_filed", F.col("tokens")[0])
+    met = rows.withColumn("_filed", F.explode("_held")).join(index, "_filed")
+    return met.where(F.size(F.array_except("tokens", "_held")) == 0)
 
 
 def match_rules(addresses: DataFrame, mined: DataFrame) -> DataFrame:
     """Distinct ``url`` values that hold all tokens of some mined rule."""
-    index = mined.select(F.array_max("tokens").alias("_filed"), F.col("tokens").alias("_needed"))
     held = addresses.select("url", url_tokens(F.col("url")).alias("_held"))
-    return (
-        held.withColumn("_filed", F.explode("_held"))
-        .join(index, "_filed")
-        .where(F.size(F.array_except("_needed", "_held")) == 0)
-        .select("url")
-        .distinct()
-    )
+    return _holding(held, mined).select("url").distinct()
 
 
 def judge_urls(
     pages: DataFrame,
     labelled: DataFrame,
     rules: Sequence[tuple[str, str, str]] = RULES,
-    min_support: float = MIN_SUPPORT,
     min_examples: int = MIN_EXAMPLES,
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
@@ -116,7 +123,7 @@ def judge_urls(
     rule = F.lit(None).cast("string") if rule is None else rule
     verdict = F.lit(None).cast("string") if verdict is None else verdict
 
-    bad = match_rules(pages, mine_rules(labelled, min_support, min_examples, min_confidence))
+    bad = match_rules(pages, mine_rules(labelled, min_examples, min_confidence))
     parsed = pages.select(
         "page_id", F.col("url").alias("_url"), url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")
     )

@@ -70,3 +70,11 @@ def test_url_verdicts(spark):
     got = {r["page_id"]: tuple(r)[1:] for r in judge_urls(pages, labelled).collect()}
     assert got == dict(enumerate(urls.values()))
     assert judge_urls(pages, labelled.limit(0)).where("page_id = 5").first()["verdict"] == "allow"
+
+
+def test_url_rules_need_as_many_examples_in_a_large_table(spark):
+    wanted = spark.range(30_000).selectExpr("concat('http://good', id % 50, '.org/', id) AS url", "false AS unwanted")
+    bad = [(f"http://{host}.org/{i}", i < unwanted) for host, n, unwanted in (("bad", 22, 20), ("few", 19, 19), ("mixed", 30, 20)) for i in range(n)]
+    pages = spark.createDataFrame([(1, "x://bad.org/a"), (2, "x://few.org/a"), (3, "x://mixed.org/a"), (4, "x://good1.org/a")], "page_id long, url string")
+    got = judge_urls(pages, wanted.union(spark.createDataFrame(bad, wanted.schema)), rules=())
+    assert {r["page_id"]: r["verdict"] for r in got.collect()} == {1: "block", 2: "allow", 3: "allow", 4: "allow"}
