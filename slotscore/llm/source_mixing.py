@@ -4,21 +4,21 @@ Sources share the corpus's word count by weight, but none may be repeated
 more than ``max_repeats`` times; what a small source cannot take is shared
 among the others by weight.  The words are handed out as equal blocks by the
 Sainte-Lague method: a party of weight w that holds s blocks bids
-w / (2 s + 1) for the next one, and the highest bid wins.  Blocks go first to
-sources by target, then within each source to shards of documents by size.
-Each shard lines its documents up in a seeded order and takes its quota as a
-run of blocks from a seeded start, wrapping around, so a document is taken
-whole as often as the quota goes round and partly at the run's two ends.
+w / (2 s + 1) for the next one, and the highest bid wins.  Each source lines
+its documents up in a seeded order and takes its blocks as one run from the
+start, as often round as they go; so every document is taken equally often, or
+once more before the run's end, and at most one is taken partly.
 
+A source's line is laid in shards of about equal size, each ordered on its own.
 Only sums per source and per shard are ever brought together; a source that
-holds most of the corpus is many shards.
+holds most of the corpus is many shards, a small one is a single shard.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotscore.llm.storage import stored
@@ -95,10 +95,6 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: int)
     return levelled.select("source", "source_no", "source_size", target.alias("target"))
 
 
-def _overlap(start: Column, end: Column, run_start: Column, run_end: Column) -> Column:
-    return F.greatest(F.least(end, run_end) - F.greatest(start, run_start), F.lit(0))
-
-
 def mix_sources(
     documents: DataFrame,
     weights: Sequence[float] = WEIGHTS,
@@ -119,41 +115,33 @@ def mix_sources(
     """
     sizes = stored(documents.select("doc_id", F.xxhash64("text").alias("text_key"), "source", word_count(F.col("text")).alias("size")), "mix-sizes")
     corpus_words = sizes.agg(F.sum("size")).first()[0] or 0
-    shards = max(1, -(-corpus_words // shard_words))
     blocks = -(-corpus_words // block_words)
 
     # Each step reads the short table before it several times, so it is stored.
     targets = source_targets(sizes, weights, max_repeats).withColumns({"_all": F.lit(0), "_blocks": F.lit(blocks)})
     sources = highest_quotients(stored(targets, "mix-targets"), "_all", "source_no", "target", "_blocks").select(
-        "source", "source_no", "source_size", "target", F.col("quota").alias("_source_quota")
-    )
-    sharded = sizes.withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(shards)))
-    cells = (
-        sharded.groupBy("source", "_shard")
-        .agg(F.sum("size").alias("_length"))
-        .join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-        .drop("_source")
-    )
-    quotas = highest_quotients(stored(cells, "mix-shards"), "source_no", "_shard", "_length", "_source_quota").select(
         F.col("source").alias("_source"),
-        F.col("_shard").alias("_cell"),
         "source_no",
         "source_size",
         "target",
-        "_length",
-        F.least(F.col("quota") * block_words, F.col("_length") * max_repeats).alias("_take"),
+        F.least(F.col("quota") * block_words, F.col("source_size") * max_repeats).alias("_take"),
+    )
+    shards = F.greatest(F.ceil(F.col("source_size") / shard_words), F.lit(1))
+    sharded = sizes.join(stored(sources, "mix-sources"), F.col("source").eqNullSafe(F.col("_source"))).withColumn(
+        "_shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), shards)
     )
-    line = Window.partitionBy("source", "_shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size", "text_key")
+    before = Window.partitionBy("_no").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    lengths = sharded.groupBy(F.col("source_no").alias("_no"), F.col("_shard").alias("_cell")).agg(F.sum("size").alias("_length"))
+    begins = lengths.select("_no", "_cell", F.coalesce(F.sum("_length").over(before), F.lit(0)).alias("_begin"))
+
+    line = Window.partitionBy("source_no", "_shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size", "text_key")
     placed = sharded.withColumn("_end", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0)))
-    joined = placed.join(quotas, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_shard") == F.col("_cell")))
+    joined = placed.join(stored(begins, "mix-shards"), (F.col("source_no") == F.col("_no")) & (F.col("_shard") == F.col("_cell")))
 
-    length = F.greatest(F.col("_length"), F.lit(1))
+    length = F.greatest(F.col("source_size"), F.lit(1))
     rounds = F.floor(F.col("_take") / length)
-    rest = F.col("_take") - rounds * length
-    first_block = F.pmod(F.xxhash64(F.lit(seed + 2), "source_no", "_shard"), F.ceil(length / block_words))
-    run = first_block * block_words
-    start, end = F.col("_end") - F.col("size"), F.col("_end")
-    partly = _overlap(start, end, run, run + rest) + _overlap(start, end, run - length, run + rest - length)
+    start = F.col("_begin") + F.col("_end") - F.col("size")
+    partly = F.least(F.greatest(F.col("_take") - rounds * length - start, F.lit(0)), F.col("size"))
     taken = (rounds * F.col("size") + partly).cast("long")
     return joined.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "text_key")
 

@@ -125,6 +125,14 @@ def test_mix_meets_its_targets(spark):
     assert repeat_documents(documents, mix).columns == documents.columns
 
 
+def test_a_small_source_of_short_texts_meets_its_target(spark):
+    rows = [(i, sentence(i, 300), "a") for i in range(300)] + [(i, sentence(i, 10), "b") for i in range(300, 400)]
+    mix = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), shard_words=500).collect()
+    for size in (90_000, 1000):
+        source = [r for r in mix if r["source_size"] == size]
+        assert sum(r["taken"] for r in source) == pytest.approx(source[0]["target"], abs=64)
+
+
 def test_languages(spark):
     spoken = {"en": "the and with that", "de": "und der die nicht", "fr": "les des être pour", "es": "los que año para"}
     rows = [(i, f"{words} {words.split()[i % 4]} " * (1 + i % 5), lang) for i in range(60) for lang, words in spoken.items()]
