@@ -147,17 +147,21 @@ def mix_sources(
 
 
 def repeat_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
-    """The mixed corpus: each document as many times as the mix takes it,
-    rounded to whole documents; the columns of ``documents``.
+    """The mixed corpus: each document as many times as the mix takes it; the
+    columns of ``documents``.
 
-    Rows of equal id and text share what the mix takes of them.  Documents of
-    which it takes less than half are left out.
+    The one document of a source that the mix takes partly is rounded to whole
+    copies.  Rows of equal id and text share the copies that the mix takes of
+    them all, so that they differ by one at most.
     """
-    copies = F.round(F.sum("taken") / F.sum("size")).cast("int")
     rows = mix.where(F.col("size") > 0).groupBy(F.col("doc_id").alias("_mixed_id"), F.col("text_key").alias("_mixed_key"))
-    chosen = rows.agg(copies.alias("_copies")).where("_copies > 0")
-    return (
-        documents.join(chosen, same_row("_mixed_id", "_mixed_key"))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*documents.columns)
-    )
+    copies = F.round(F.sum("taken") / F.max("size")).cast("long")
+    chosen = stored(rows.agg(copies.alias("_copies"), F.count(F.lit(1)).alias("_rows")).where("_copies > 0"), "mix-copies")
+    same = same_row("_mixed_id", "_mixed_key")
+    each = F.floor(F.col("_copies") / F.col("_rows"))
+    even = documents.join(chosen.where("_copies % _rows = 0"), same).withColumn("_each", each)
+    # Only rows where a source's run ends can differ, so few are numbered.
+    number = F.row_number().over(Window.partitionBy("_mixed_id", "_mixed_key").orderBy("_mixed_id"))
+    more = (number <= F.col("_copies") % F.col("_rows")).cast("long")
+    uneven = documents.join(chosen.where("_copies % _rows > 0"), same).withColumn("_each", each + more).where("_each > 0")
+    return even.union(uneven).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_each")))).select(*documents.columns)

@@ -37,6 +37,15 @@ def test_repeated_rows_are_not_multiplied_by_the_mix(spark):
     assert sorted(map(repr, map(tuple, mixed.collect()))) == sorted(map(repr, rows))
 
 
+def test_whole_documents_meet_the_share_of_a_small_source(spark):
+    rows = [(i, sentence(i, 1000), "a", "own") for i in range(200)] + [(i, sentence(i, 400), "b", "own") for i in range(200, 250)]
+    rows += [(999, sentence(0, 400), "c", "own")] * 50
+    documents = spark.createDataFrame(rows, SCHEMA)
+    mixed = repeat_documents(documents, mix_sources(documents, weights=(225, 7.5, 7.5), shard_words=1000))
+    counts = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert counts == {"a": 225, "b": 19, "c": 19}
+
+
 def test_nothing_to_learn_from(spark):
     documents = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert [r["lang_pred"] for r in identify_languages(documents).collect()] == ["und"]
