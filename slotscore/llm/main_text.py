@@ -143,8 +143,8 @@ def fit_trees(
     """Learn from about ``sample_pages`` pages of ``pages`` (``html``) that
     mark their article.  Where none does, every block counts as main text."""
     spark = pages.sparkSession
-    marked = pages.select("html").where(F.col("html").rlike(r"(?i)</(article|main)\s*>"))
-    fraction = min(1.0, sample_pages / max(1, pages.count()))
+    marked = pages.select("html").where(F.col("html").rlike(r"(?i)</(article|main)\s*>") & F.col("html").rlike(_ARTICLE.pattern))
+    fraction = min(1.0, sample_pages / max(1, marked.count()))
     rows = marked.sample(fraction, SEED).mapInArrow(_training_rows(variants, SEED), "label double, values array<double>")
     rows = rows.select("label", array_to_vector("values").alias("features")).persist()
     try:

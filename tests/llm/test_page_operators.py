@@ -30,6 +30,13 @@ def test_main_text(spark):
     assert got[60]["text"] == got[61]["text"] == ""
 
 
+def test_main_text_learns_from_few_marked_pages(spark):
+    rows = [(i, "u", page(i, f"<p>Something is said here at some length, again and again {i}.</p>")) for i in range(8)]
+    rows += [(i, "u", f"<p>plain {i}</p></article>") for i in range(8, 2000)]
+    got = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string"), sample_pages=8).where("page_id < 8").collect()
+    assert {r["page_id"]: r["text"] for r in got} == {i: f"Something is said here at some length, again and again {i}." for i in range(8)}
+
+
 def test_archives_give_pages_back(spark, tmp_path):
     same = "<p>é</p>\r\n\r\n" * 20
     rows = [(3, "http://a/\r\nX: y", same), (1, None, same), (2, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", same)]
