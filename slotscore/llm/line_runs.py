@@ -83,6 +83,13 @@ def _ranked(suffixes: DataFrame, level: int) -> DataFrame:
     return paired.join(stored(named, "line-ranks"), ["_a", "_b"], "inner" if level == 0 else "left").drop("_a", "_b")
 
 
+def _join_places(left: DataFrame, right: DataFrame, place: str) -> DataFrame:
+    """Join on document and ``place``; documents without id match as well."""
+    named = right.withColumnsRenamed({"doc_id": "_id", "text_key": "_key", place: "_place"})
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")) & (F.col(place) == F.col("_place"))
+    return left.join(named, same).drop("_id", "_key", "_place")
+
+
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Lines (doc_id, text_key, line_no) inside runs of at least ``min_words``
     words that occur earlier, by doc_id and place in the text."""
@@ -100,7 +107,7 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     head = suffixes.select(*DOC, F.col("at").alias("start"), ranks.alias("_head"))
     tail = suffixes.select(*DOC, F.col("at").alias("_last"), ranks.alias("_tail"))
     placed = runs.withColumn("_last", F.expr("start + length - cast(shiftleft(1, level) as int)"))
-    equal = placed.join(head, [*DOC, "start"]).join(tail, [*DOC, "_last"])
+    equal = _join_places(_join_places(placed, head, "start"), tail, "_last")
     equal = equal.select(
         *DOC, "start", "length", F.get("_head", F.col("level")).alias("_a"), F.get("_tail", F.col("level")).alias("_b")
     ).where("_a is not null and _b is not null")
@@ -115,7 +122,7 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     end = F.col("start") + F.col("length") - 1
     gone = later.withColumns({"_from": begin, "_to": end}).where("_from <= _to")
     gone = gone.select(*DOC, F.explode(F.sequence("_from", "_to")).alias("at")).distinct()
-    return suffixes.select(*DOC, "at", "line_no").join(gone, [*DOC, "at"]).select(*DOC, "line_no")
+    return _join_places(suffixes.select(*DOC, "at", "line_no"), gone, "at").select(*DOC, "line_no")
 
 
 def remove_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -124,8 +131,8 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> D
     Needs ``doc_id`` and ``text``.  Returns doc_id, text, n_lines (before) and
     removed_lines, the removed lines' numbers from 0.  The first copy of a run
     stays.  Lines without words never count; lines between removed ones stay.
-    A null text stays null, and rows that repeat a whole row are treated
-    alike, as one document.
+    A document without id comes before all others.  A null text stays null,
+    and rows that repeat a whole row are treated alike, as one document.
     """
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     removed = repeated_lines(texts, min_words).groupBy(*DOC).agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))

@@ -64,6 +64,12 @@ def test_nothing_to_remove(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_documents_without_id_come_first(spark):
+    rows = [(1, "a b c\nx"), (None, "a b c\nd e f\nd e f"), (2, "y\nd e f")]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), 3).collect()
+    assert {r["doc_id"]: r["removed_lines"] for r in got} == {1: [0], None: [2], 2: [1]}
+
+
 @pytest.mark.parametrize("min_words", [20, 50])
 def test_sample_documents(spark, min_words):
     rows = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/documents.parquet").select("doc_id", "text").where("length(text) < 8000").collect()
