@@ -18,6 +18,7 @@ from slotscore.llm import (
     source_mixing,
     token_store,
     url_filter,
+    vector_clusters,
     warc_archive,
 )
 from slotscore.llm.storage import read_table
@@ -110,3 +111,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without line runs that repeat earlier text."""
     return line_runs.remove_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k-means cluster of every whole 64-component embedding."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return vector_clusters.with_inertia(*vector_clusters.cluster_vectors(vectors))
