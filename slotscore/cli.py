@@ -7,7 +7,8 @@
 Fact tables are written under ``--tables`` as fct_ops_orders_score_slottime,
 fct_ops_orders_score_slottime_options and
 fct_ops_orders_score_slottime_products.  ``--all-scopes`` runs the history
-job for every country and app in the order lines.
+job for every country and app in the order lines.  ``--late-reviews`` rebuilds
+the earlier days whose orders got a review in the incremental window.
 """
 
 from __future__ import annotations
@@ -31,7 +32,10 @@ def parse_args(argv=None) -> argparse.Namespace:
     p.add_argument("--as-of", default=None, help="run date of an incremental run (default today)")
     p.add_argument("--all-scopes", action="store_true", help="history run for every country and app")
     p.add_argument("--unscoped", action="store_true", help="saves act on whole tables, every country and app")
+    p.add_argument("--late-reviews", action="store_true", help="bring late ratings into the facts of earlier days")
     args = p.parse_args(argv)
+    if args.late_reviews and (args.history or args.all_scopes or args.unscoped):
+        p.error("--late-reviews goes with --country, --app and --as-of only")
     if args.all_scopes and (args.country or args.app or args.as_of or args.unscoped):
         p.error("--all-scopes covers every country, app and date: leave out --country, --app, --as-of and --unscoped")
     if args.history and args.as_of:
@@ -49,6 +53,10 @@ def main(argv=None) -> None:
         job.run_all_scopes(spark, inputs, tables)
         return
     params = config.RunParams(country=args.country or "AR", app=args.app or "RP", history=args.history, as_of=args.as_of)
+    if args.late_reviews:
+        days = job.run_late_reviews(spark, inputs, tables, params)
+        print(f"rebuilt {len(days)} days")
+        return
     job.run_facts_job(spark, inputs, tables, params, scoped=not args.unscoped).show(truncate=False)
 
 

@@ -585,6 +585,15 @@ def ops_facts_rerun_after_stop(spark: SparkSession, data_dir: str, as_of=None) -
     return ParquetFactTable(spark, tables["slot"], SLOT_FACT_SCHEMA).read()
 
 
+def ops_facts_late_reviews(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The slot table after late ratings of orders before the incremental
+    window reached all three stored facts."""
+    tables = working_copies(spark, data_dir)
+    params = config.RunParams(country=COUNTRY, app=APP, as_of=_as_of(as_of))
+    job.run_late_reviews(spark, _job_inputs(data_dir), tables, params)
+    return ParquetFactTable(spark, tables["slot"], SLOT_FACT_SCHEMA).read()
+
+
 def ops_facts_all_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slot facts of every country and app, from one history run over all scopes."""
     tables = working_copies(spark, data_dir)

@@ -11,6 +11,8 @@ with the same tables as one clean run.
 
 from __future__ import annotations
 
+import dataclasses
+import datetime as dt
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotscore import config
+from slotscore.functions.timeslots import order_date
 from slotscore.plans import facts
 from slotscore.schemas import (
     OPTION_FACT_SCHEMA,
@@ -152,6 +155,43 @@ def run_facts_job(
     return spark.createDataFrame(rows, RUN_SUMMARY_SCHEMA)
 
 
+# ---------------------------------------------------------- late reviews
+
+
+def late_order_days(lines: DataFrame, recent_reviews: DataFrame, window_start: dt.date) -> list[dt.date]:
+    """Order dates before the incremental window whose orders have a review
+    in it: at most one per calendar day."""
+    day = order_date("created_datetime").alias("date")
+    reviewed = recent_reviews.select("order_id").distinct()
+    early = lines.select("order_id", day).where(F.col("date") < F.lit(window_start))
+    return [r["date"] for r in early.join(reviewed, "order_id", "left_semi").select("date").distinct().collect()]
+
+
+def run_late_reviews(spark: SparkSession, inputs: JobInputs, tables: Mapping[str, str], params: config.RunParams) -> list[dt.date]:
+    """Bring ratings that arrived in the incremental window into the stored
+    facts of earlier orders, which the incremental run leaves alone.
+
+    Each table's rows of the days in question are rebuilt from all history and
+    replaced within the run's scope.  Returns these days.  As every save can
+    be repeated, a stopped run is made good by running it again.
+    """
+    lines, reviews = load_inputs(spark, inputs, dataclasses.replace(params, history=True))
+    recent = readers.load_reviews(
+        spark, inputs.reviews, params.country, params.review_app, history=False, as_of=params.run_date
+    )
+    days = late_order_days(lines, recent, config.previous_month_start(params.run_date))
+    if not days:
+        return []
+    # A slot or option group has one date, so lines of other days don't matter
+    # to it; the product gate looks at all of them.
+    built = build_facts(lines.where(order_date("created_datetime").isin(*days)), reviews, params)
+    built["product"] = build_facts(lines, reviews, params)["product"].where(F.col("date").isin(*days))
+    scope = {"country": params.country, "app": params.app_tag}
+    for name in FACT_ORDER:
+        ParquetFactTable(spark, tables[name], FACT_SCHEMAS[name]).replace_days(built[name], days, scope)
+    return sorted(days)
+
+
 # ------------------------------------------------------------ all scopes
 
 
@@ -161,26 +201,33 @@ def load_all_scopes(spark: SparkSession, inputs: JobInputs, review_app: str = co
     the (country, app tag) of each scope.  Fails if any scope would fail when
     run alone."""
     every = readers.read_order_detail(spark, inputs.order_detail)
-    lines = readers.filter_product_lines(every)
-    tag = None
-    for value, code in {v: t for v, t in config.APP_CODES.values()}.items():
-        tag = (F.when if tag is None else tag.when)(F.col("app") == F.lit(value), F.lit(code))
-    lines = readers.require_rows(lines.withColumn("app_tag", tag), "product lines")
-    unknown = lines.where(F.col("app_tag").isNull())
-    if not unknown.isEmpty():
-        raise ValueError("order lines of an unknown app")
     reviews = readers.read_reviews(spark, inputs.reviews).where(F.col("app") == F.lit(review_app))
-    reviews = readers.require_rows(reviews, "reviews")
-    reviews = readers.rename_option(readers.recode_options(reviews))
-    readers.fail_on_null_order_time(lines)
-    found = {(r["country"], r["app"]) for r in every.select("country", "app").distinct().collect()}
-    scopes = {(r["country"], r["app"]): r["app_tag"] for r in lines.select("country", "app", "app_tag").distinct().collect()}
-    if missing := sorted(found - set(scopes)):
-        raise ValueError(f"no product lines for {missing}")
+    is_product = F.coalesce(F.col("type") == F.lit(config.PRODUCT_LINE_TYPE), F.lit(False))
+    # One pass over each table; a row per country and app comes back.
+    found = every.groupBy("country", "app").agg(
+        F.count_if(is_product).alias("products"),
+        F.count_if(is_product & F.col("created_datetime").isNull()).alias("without_time"),
+    )
+    found = {(r["country"], r["app"]): r for r in found.collect()}
     reviewed = {r["country"] for r in reviews.select("country").distinct().collect()}
+    scopes = {scope for scope, r in found.items() if r["products"]}
+    if not scopes:
+        raise readers.EmptyScanError("product lines: the scan found no rows")
+    if not reviewed:
+        raise readers.EmptyScanError("reviews: the scan found no rows")
+    tags = dict(config.APP_CODES.values())
+    if any(app not in tags for _, app in scopes):
+        raise ValueError("order lines of an unknown app")
+    if any(r["without_time"] for r in found.values()):
+        raise ValueError("a loaded product line has a null created_datetime")
+    if missing := sorted(set(found) - scopes):
+        raise ValueError(f"no product lines for {missing}")
     if missing := sorted({country for country, _ in scopes} - reviewed):
         raise ValueError(f"no reviews for {missing}")
-    return lines, reviews, [(country, tag) for (country, _), tag in scopes.items()]
+    tag = F.create_map(*[F.lit(x) for pair in tags.items() for x in pair])[F.col("app")]
+    lines = readers.filter_product_lines(every).withColumn("app_tag", tag)
+    reviews = readers.rename_option(readers.recode_options(reviews))
+    return lines, reviews, [(country, tags[app]) for country, app in scopes]
 
 
 def build_all_scope_facts(lines: DataFrame, reviews: DataFrame, params: config.RunParams) -> dict[str, DataFrame]:

@@ -18,6 +18,8 @@ own overwrite modes, whatever mode the session prefers:
 * replace: the batch's periods are swapped into the scope with dynamic
   partition overwrite and the scope's other periods are emptied (unscoped,
   the whole table is overwritten from the staged batch);
+* replace days: the periods that hold the given days are swapped for their
+  other stored days and the batch;
 * append: the staged batch is added;
 * refresh from date: with cutoff = the batch's earliest date, stored rows of
   the cutoff's period dated before the cutoff are staged too, the periods from
@@ -26,6 +28,10 @@ own overwrite modes, whatever mode the session prefers:
 * upsert (for streams): the periods holding changed keys are staged with
   their unchanged rows and swapped in.
 
+However many periods must be emptied, one write does it together with the
+swap: a period that ends up without rows gets a single row of nulls, which
+``read`` leaves out.
+
 A swap removes old files before it moves new ones into place, so a stop in
 between could lose rows that are kept from before.  All saves but append
 therefore leave a note of what they are about to publish once everything is
@@ -35,9 +41,10 @@ or changes anything, which ends with the same table as an undisturbed save.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -109,8 +116,12 @@ class ParquetFactTable:
                 return False
             raise
 
+    def _read_files(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self.stored_schema).parquet(path)
+
     def _read_stored(self) -> DataFrame:
-        return self.spark.read.schema(self.stored_schema).parquet(self.path)
+        """Stored rows, without those that mark an emptied period."""
+        return self._read_files(self.path).where(F.col("date").isNotNull() | F.col(self.period_column).isNull())
 
     def read(self) -> DataFrame:
         """The stored rows, columns in declared order; empty if never written."""
@@ -136,7 +147,7 @@ class ParquetFactTable:
         path = self._staging_path(items, label)
         typed = self._with_period(cast_to_schema(rows, self.schema))
         self._write_staged(typed, path)
-        staged = self.spark.read.schema(self.stored_schema).parquet(path)
+        staged = self._read_files(path)
         if items:
             outside = F.lit(False)
             for col, value in items:
@@ -163,29 +174,37 @@ class ParquetFactTable:
         row.write.mode("overwrite").text(self._staging_path(items, "publish"))
 
     def _finish(self, note: Mapping[str, object]) -> None:
-        """Swap staged folders into the table and empty stale periods; doing
-        it again changes nothing more."""
-        items = [tuple(x) for x in note["scope"]]
-        rows = self.spark.read.schema(self.stored_schema).parquet(note["folders"][0])
+        """Swap staged folders into the table; doing it again changes nothing
+        more."""
+        rows = self._read_files(note["folders"][0])
         for folder in note["folders"][1:]:
-            rows = rows.unionByName(self.spark.read.schema(self.stored_schema).parquet(folder))
-        self._publish(rows, items, dynamic=note["dynamic"])
-        for values in note["stale"]:
-            self._empty_partition(dict(zip(self.partition_columns, values, strict=True)))
+            rows = rows.unionByName(self._read_files(folder))
+        self._publish(rows, [tuple(x) for x in note["scope"]], dynamic=note["dynamic"])
 
-    def _commit(self, items, labels: Sequence[str], stale=(), *, dynamic: bool = True) -> None:
+    def _commit(self, items, labels: Sequence[str], *, dynamic: bool = True) -> None:
         """Publish the staged folders named ``labels``, so that a stop at any
         moment can be made good by the next save."""
         note = {
             "scope": [list(x) for x in items],
             "folders": [self._staging_path(items, label) for label in labels],
-            "stale": [[row[c] for c in self.partition_columns] for row in stale],
             "dynamic": dynamic,
         }
         self._note(items, note)
         self._finish(note)
         self._note(items, None)
 
+    def _swap(self, items, labels: Sequence[str], replaced: DataFrame) -> None:
+        """Put the staged folders in place of every period that ``replaced``
+        has rows in; periods that they lack are emptied."""
+        keys = list(self.partition_columns)
+        lacking = replaced.select(*keys).distinct()
+        for label in labels:
+            staged = self._read_files(self._staging_path(items, label)).select(*keys).distinct()
+            lacking = lacking.join(staged, on=keys, how="left_anti")
+        blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields if f.name not in keys]
+        self._write_staged(lacking.select(*keys, *blank), self._staging_path(items, "emptied"))
+        self._commit(items, [*labels, "emptied"])
+
     def recover(self, scope: Mapping[str, str] | None = None) -> None:
         """Finish publishes that stopped midway: those of the scope and of
         whole-table saves, or all without a scope."""
@@ -202,12 +221,6 @@ class ParquetFactTable:
                 self._finish(note)
                 self._note([tuple(x) for x in note["scope"]], None)
 
-    def _empty_partition(self, values: Mapping[str, object]) -> None:
-        """Overwrite one stored period partition with no rows."""
-        path = "/".join([self.path, *[f"{c}={values[c]}" for c in self.partition_columns]])
-        fields = [f for f in self.schema.fields if f.name not in SCOPE_COLUMNS]
-        self.spark.createDataFrame([], T.StructType(fields)).write.mode("overwrite").parquet(path)
-
     def visible(self, staged: DataFrame) -> DataFrame:
         """Staged or stored rows as the fact's columns, in declared order."""
         return staged.select(*self.schema.fieldNames())
@@ -229,16 +242,7 @@ class ParquetFactTable:
         if not items or not self.exists():
             self._commit(items, ["batch"], dynamic=False)
             return self.visible(staged)
-        keys = list(self.partition_columns)
-        stale = (
-            self._read_stored()
-            .where(_in_scope(items))
-            .select(*keys)
-            .distinct()
-            .join(staged.select(*keys).distinct(), on=keys, how="left_anti")
-            .collect()
-        )
-        self._commit(items, ["batch"], stale)
+        self._swap(items, ["batch"], self._read_stored().where(_in_scope(items)))
         return self.visible(staged)
 
     def replace_scopes(self, batch: DataFrame, scopes: Sequence[tuple[str, str]]) -> DataFrame:
@@ -251,21 +255,13 @@ class ParquetFactTable:
         """
         self.recover()
         staged = self._stage(batch, [], "all_scopes")
-        keys = list(self.partition_columns)
         scopes = self.spark.createDataFrame(list(scopes), ", ".join(f"{c} string" for c in SCOPE_COLUMNS))
         if not staged.join(scopes, list(SCOPE_COLUMNS), "left_anti").isEmpty():
             raise ValueError("batch has rows outside the given scopes")
-        stale = []
         if self.exists():
-            stale = (
-                self._read_stored()
-                .select(*keys)
-                .distinct()
-                .join(scopes, on=list(SCOPE_COLUMNS), how="left_semi")
-                .join(staged.select(*keys).distinct(), on=keys, how="left_anti")
-                .collect()
-            )
-        self._commit([], ["all_scopes"], stale)
+            self._swap([], ["all_scopes"], self._read_stored().join(scopes, on=list(SCOPE_COLUMNS), how="left_semi"))
+        else:
+            self._commit([], ["all_scopes"])
         return self.visible(staged)
 
     def append(self, batch: DataFrame) -> DataFrame:
@@ -291,15 +287,28 @@ class ParquetFactTable:
         first_period = cutoff.strftime(self._period_strftime)
         stored = self._read_stored().where(_in_scope(items) & (F.col(self.period_column) >= F.lit(first_period)))
         self._write_staged(stored.where(F.col("date") < F.lit(cutoff)), self._staging_path(items, "kept"))
-        kept = self.spark.read.schema(self.stored_schema).parquet(self._staging_path(items, "kept"))
-        keys = list(self.partition_columns)
-        stale = (
-            stored.select(*keys)
-            .distinct()
-            .join(kept.unionByName(staged).select(*keys).distinct(), on=keys, how="left_anti")
-            .collect()
-        )
-        self._commit(items, ["batch", "kept"], stale)
+        self._swap(items, ["batch", "kept"], stored)
+        return self.visible(staged)
+
+    def replace_days(self, batch: DataFrame, days: Collection[dt.date], scope: Mapping[str, str] | None = None) -> DataFrame:
+        """Replace the scope's stored rows of ``days`` by the batch, which may
+        have rows of these days only; a day without rows in it is emptied.
+        Only the periods that hold one of the days are rewritten."""
+        self.recover(scope)
+        items = _scope_items(scope)
+        staged = self._stage(batch, items, "batch")
+        on_days = F.col("date").isin(*days)
+        if not staged.where(~on_days | F.col("date").isNull()).isEmpty():
+            raise ValueError("batch has rows of other days")
+        if not days:
+            return self.visible(staged)
+        if not self.exists():
+            self._commit(items, ["batch"])
+            return self.visible(staged)
+        periods = sorted({d.strftime(self._period_strftime) for d in days})
+        stored = self._read_stored().where(_in_scope(items) & F.col(self.period_column).isin(*periods))
+        self._write_staged(stored.where(~on_days), self._staging_path(items, "kept"))
+        self._swap(items, ["batch", "kept"], stored)
         return self.visible(staged)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], present: str = "present") -> None:
@@ -330,11 +339,8 @@ class ParquetFactTable:
                 stored = self._read_stored().where(in_touched)
                 kept = stored.join(changes.select(*keys), on=list(keys), how="left_anti")
                 new_rows = kept.unionByName(new_rows)
-            folder = self._staging_path([], "upsert")
-            self._write_staged(new_rows, folder)
-            staged = self.spark.read.schema(self.stored_schema).parquet(folder)
-            remaining = {tuple(r) for r in staged.select(*parts).distinct().collect()}
-            self._commit([], ["upsert"], [row for row in touched if tuple(row) not in remaining])
+            self._write_staged(new_rows, self._staging_path([], "upsert"))
+            self._swap([], ["upsert"], changes)
         finally:
             changes.unpersist()
 

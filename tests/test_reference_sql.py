@@ -15,9 +15,9 @@ from conftest import assert_same_rows, data_dir, duck
 from slotscore.plans import catalog, reference_sql
 
 AS_OF = dt.date(2024, 12, 10)
-JOBS = {"ops_facts_history_run", "ops_facts_incremental_run", "ops_facts_rerun_after_stop", "ops_facts_all_scopes"}
+JOBS = {"ops_facts_history_run", "ops_facts_incremental_run", "ops_facts_rerun_after_stop", "ops_facts_all_scopes", "ops_facts_late_reviews"}
 STREAMS = {"slot_fact_stream", "option_fact_stream", "product_fact_stream"}
-HELPERS = {"product_rows", "run_summary"}
+HELPERS = {"late_days", "product_rows", "run_summary"}
 ROW_QUERIES = sorted(set(reference_sql.available()) - JOBS - STREAMS - HELPERS)
 
 

@@ -149,3 +149,41 @@ def test_upsert_replaces_adds_and_removes(spark, table):
     assert once == [("AR", 1, 1, 1), ("AR", 1, 2, 9), ("AR", 1, 5, 4), ("CL", 1, 3, 1)]
     table.upsert(changes, keys)
     assert _content(table) == once
+
+
+def test_replace_days(spark, table):
+    table.append(_batch(spark, [fact_row("AR", 5, 7, month=3)]))
+    days = [dt.date(2024, 1, 2), dt.date(2024, 1, 3), dt.date(2024, 3, 5)]
+    for _ in range(2):
+        table.replace_days(_batch(spark, NEW), days, SCOPE)
+        assert _content(table) == [("AR", 1, 1, 1), ("AR", 1, 2, 2), ("CL", 1, 3, 1)]
+    table.replace_days(_batch(spark, []), [], SCOPE)
+    assert len(_content(table)) == 3
+    with pytest.raises(ValueError, match="other days"):
+        table.replace_days(_batch(spark, NEW), [dt.date(2024, 1, 1)], SCOPE)
+
+
+def test_replace_days_after_a_stop_loses_no_row(spark, table, monkeypatch):
+    days = [dt.date(2024, 1, 2)]
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        _stop_while_publishing(table, patch)
+        table.replace_days(_batch(spark, NEW), days, SCOPE)
+    table.replace_days(_batch(spark, NEW), days, SCOPE)
+    assert _content(table) == [("AR", 1, 1, 1), ("AR", 1, 2, 2), ("AR", 1, 3, 1), ("CL", 1, 3, 1)]
+
+
+def test_emptied_periods_take_one_write(spark, tmp_path):
+    """The number of Spark jobs of a save doesn't grow with the periods that
+    it must empty."""
+    jobs = []
+    for months in (3, 12):
+        stored = [fact_row("AR", 1, 1, month=m) for m in range(1, months + 1)]
+        t = ParquetFactTable(spark, str(tmp_path / f"slot{months}"), SLOT_FACT_SCHEMA)
+        seed_table(t, _batch(spark, stored))
+        group = f"replace-{months}"
+        spark.sparkContext.setJobGroup(group, group)
+        t.replace(_batch(spark, [fact_row("AR", 2, 2)]), SCOPE)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+        assert _content(t) == [("AR", 1, 2, 2)]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1]
