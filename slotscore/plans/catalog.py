@@ -25,7 +25,7 @@ from slotscore.functions import scalars, timeslots
 from slotscore.operators import aggregates, grain, product_gate
 from slotscore.operators.joins import join_orders_reviews as _join_orders_reviews
 from slotscore.operators.joins import join_orders_reviews_apart
-from slotscore.plans import facts, job, reports
+from slotscore.plans import audits, facts, items, job, reports, versions
 from slotscore.plans.labelled import label_orders
 from slotscore.schemas import KEYS, OPTION_FACT_SCHEMA, PRODUCT_FACT_SCHEMA, SCORES, SLOT_FACT_SCHEMA
 from slotscore.sinks.parquet_table import ParquetFactTable, seed_table
@@ -451,6 +451,52 @@ def rating_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rating_type_share(reviews)
 
 
+def ops_item_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products and toppings with the review reasons they come with."""
+    lines = scan_orders_history(spark, data_dir).where(F.col("type").isin("product", "topping"))
+    return items.item_complaints(lines, reviews_input(spark, data_dir))
+
+
+def ops_product_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stars of every product, apart from the products ordered with it."""
+    return items.product_stars(*_inputs(spark, data_dir))
+
+
+def ops_facts_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fact and month, how the stored rows of AR/RP differ from the facts
+    rebuilt from all history."""
+    rebuilt = {"slot": fact_slot, "option": fact_options, "product": fact_products}
+    extra = {"slot": (), "option": ("score_option",), "product": ("product_name",)}
+    out = None
+    for name, fact in rebuilt.items():
+        stored = spark.read.schema(job.FACT_SCHEMAS[name]).parquet(table_path(data_dir, STORED_TABLES[name]))
+        stored = stored.where((F.col("country") == SCOPE["country"]) & (F.col("app") == SCOPE["app"]))
+        one = audits.fact_drift(
+            stored, fact(spark, data_dir), (*KEYS, *extra[name]), job.FACT_TOTALS[name], job.FACT_TABLE_NAMES[name]
+        )
+        out = one if out is None else out.union(one)
+    return out
+
+
+def ops_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why order lines and reviews of AR/RP don't count; the rejected rows go
+    to a quarantine table in a fresh folder."""
+    return audits.audit_sources(
+        scan_orders_history(spark, data_dir), scan_reviews_history(spark, data_dir), session.new_work_dir(spark, "quarantine")
+    )
+
+
+def ops_facts_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slot fact as every monthly run would have stored it; the versions of
+    all three facts are written to tables in a fresh folder."""
+    reviews = readers.rename_option(readers.recode_options(scan_reviews_history(spark, data_dir)))
+    built = versions.fact_versions(products_input(spark, data_dir), reviews, SCOPE["app"])
+    root = session.new_work_dir(spark, "versions")
+    for name, rows in built.items():
+        rows.write.parquet(f"{root}/{name}")
+    return spark.read.schema(built["slot"].schema).parquet(f"{root}/slot")
+
+
 # ------------------------------------------------------------ saves and runs
 #
 # These queries save into copies of the stored fact tables, made in a fresh
