@@ -349,7 +349,9 @@ def _linked(pairs: DataFrame, documents: DataFrame, width: int, percent: int) ->
     sets = stored(
         documents.select("text").mapInArrow(_member_sets(members, width), "node long, bins binary, keys binary"),
         "shingle-sets",
-    ).dropDuplicates(["node"])
+    )
+    members.destroy()
+    sets = sets.dropDuplicates(["node"])
 
     def beside(rows: DataFrame, column: str) -> DataFrame:
         x = sets.select(F.col("node").alias("a"), F.col(column).alias(f"x_{column}"))
@@ -390,6 +392,7 @@ def similar_documents(documents: DataFrame, width: int = SHINGLE_WORDS, percent:
         prefixes.repartition("key", "salt").sortWithinPartitions("key", "node").mapInArrow(_shared_rows, prefixes.schema).drop("salt"),
         "shared-shingles",
     )
+    counts.destroy()
     leading = _leading(shared, percent)
     first = stored(_sharing(_hub_pairs(_with_component(leading, None), percent), shared, percent), "hub-pairs")
     links = _linked(first, texts, width, percent)

@@ -27,6 +27,8 @@ BIN_BITS = 11
 # Labelled texts per language that the models are fitted on, on average.
 SAMPLE_PER_LANGUAGE = 500
 SEED = 4
+# Tasks of each fitting step; the sample is small.
+SAMPLE_PARTS = 4
 UNKNOWN = "und"
 
 # Language families by ISO 639-1 code; a code not listed is its own family.
@@ -128,7 +130,7 @@ def fit_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LAN
     langs = sorted(counts)
     families = {name: [x for x in langs if family(x) == name] for name in sorted({family(x) for x in langs})}
     sample = known.sampleBy("lang", fractions, seed).mapInArrow(_features, "lang string, shares array<double>")
-    sample = sample.select("lang", array_to_vector("shares").alias("features")).persist()
+    sample = sample.repartition(SAMPLE_PARTS).select("lang", array_to_vector("shares").alias("features")).persist()
     size = 1 << BIN_BITS
     try:
         weights, constants = np.zeros((len(families), size)), np.zeros(len(families))
@@ -136,7 +138,7 @@ def fit_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LAN
             number = F.lit(0)
             for i, members in enumerate(families.values()):
                 number = F.when(F.col("lang").isin(members), i).otherwise(number)
-            fitted = LogisticRegression(family="multinomial", maxIter=15, tol=1e-4, regParam=0.001).fit(
+            fitted = LogisticRegression(family="multinomial", maxIter=30, regParam=0.001).fit(
                 sample.withColumn("label", number.cast("double"))
             )
             weights, constants = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
@@ -144,7 +146,7 @@ def fit_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LAN
         pair_weights, pair_constants = np.zeros((len(pairs), size)), np.zeros(len(pairs))
         for i, (a, b) in enumerate(pairs):
             both = sample.where(F.col("lang").isin(a, b)).withColumn("label", (F.col("lang") == a).cast("double"))
-            fitted = LinearSVC(maxIter=15, tol=1e-4, regParam=0.001).fit(both)
+            fitted = LinearSVC(maxIter=30, regParam=0.001).fit(both)
             pair_weights[i], pair_constants[i] = fitted.coefficients.toArray(), fitted.intercept
     finally:
         sample.unpersist()
