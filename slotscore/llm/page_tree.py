@@ -15,6 +15,8 @@ BLOCK_TAGS = (
 ).split()
 # Elements whose text is never shown as text of the page.
 HIDDEN_TAGS = frozenset("head title script style template noscript iframe object svg select option textarea button".split())
+# Tags that may stand in a page's head; any other ends a head left open.
+HEAD_TAGS = frozenset("base head link meta noscript script style template title".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 TOKEN_BINS = 96
 # An open element of the key is closed by a start tag of the value.
@@ -90,7 +92,7 @@ class PageTree(HTMLParser):
                 self._hidden.append(tag)
             return
         if self._hidden:
-            if self._hidden[-1] != "head" or tag != "body":
+            if self._hidden[-1] != "head" or tag in HEAD_TAGS:
                 return
             self._hidden.pop()
         if tag == "br":

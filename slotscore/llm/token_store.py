@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 END_ID = 2
 # About 250 bytes each in every Python worker.
 CACHED_WORDS = 1_500_000
+# A longer part, as in a text without spaces, is not remembered.
+LONGEST_CACHED = 48
 STRIPE_BYTES = 32 << 20
 ROWS_PER_INDEX = 1000
 # The byte-level splitting rule always cuts before a space between two words,
@@ -50,20 +52,26 @@ class WordEncoder:
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
 
-    def _learn(self, known: dict[str, bytes], words: set[str], lead: str) -> None:
+    def _learn(self, known: dict[str, bytes], words: set[str], lead: str) -> list[str]:
+        """Encode the words not yet known; returns those too long to remember."""
         new = list(words.difference(known))
         encoded = self.tokenizer.encode_batch_fast([lead + w for w in new], add_special_tokens=False)
         known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
+        return [w for w in new if len(w) > LONGEST_CACHED]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.later) + len(self.first) > CACHED_WORDS:
             self.first, self.later = {}, {}
         parts = [cut(t) for t in texts]
-        self._learn(self.first, {p[0] for p in parts}, "")
-        self._learn(self.later, set(chain.from_iterable(p[1:] for p in parts)), " ")
+        long_first = self._learn(self.first, {p[0] for p in parts}, "")
+        long_later = self._learn(self.later, set(chain.from_iterable(p[1:] for p in parts)), " ")
         later = self.later.__getitem__
-        return [self.first[p[0]] + b"".join(map(later, p[1:])) for p in parts]
+        encoded = [self.first[p[0]] + b"".join(map(later, p[1:])) for p in parts]
+        for known, words in ((self.first, long_first), (self.later, long_later)):
+            for word in words:
+                del known[word]
+        return encoded
 
 
 @lru_cache(maxsize=1)
@@ -109,8 +117,9 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
     """
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # The text's beginning spreads rows that share an id, or have none, over tasks.
     (
-        rows.repartitionByRange("doc_id")
+        rows.repartitionByRange("doc_id", F.substring("text", 1, 64))
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(
             _encoded(definition, end_id),

@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 
 MIN_REVISIT_BYTES = 100
 READ_BYTES = 1 << 20
+# Payload that a reading task hands on at once, besides one whole record.
+BATCH_BYTES = 32 << 20
 LEVEL = 5
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 GZIP = 31
 HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 INDEX_SCHEMA = "archive string, offset long, length long, record_id string"
@@ -60,6 +63,7 @@ def page_records(pages: DataFrame, captured_at: str, min_revisit_bytes: int = MI
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.col("digest")),
         F.concat(F.lit("Payload-Length: "), F.col("size")),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("first_page"), F.lit(">"))),
+        F.when(revisit, F.lit(f"WARC-Profile: {REVISIT_PROFILE}")),
         F.lit("Content-Type: application/http; msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length(body)),
     ]
@@ -172,7 +176,7 @@ def _page_number(urn: str | None) -> int | None:
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     name, file = None, None
     for batch in batches:
-        rows = []
+        rows, held = [], 0
         for archive, offset, length in zip(*(batch.column(c).to_pylist() for c in ("archive", "offset", "length")), strict=True):
             if archive != name:
                 store, path = _store(archive)
@@ -192,6 +196,10 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "payload": None if head["warc-type"] == "revisit" else payload,
                 }
             )
+            held += len(payload)
+            if held >= BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema=_PAGE_FIELDS)
+                rows, held = [], 0
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema=_PAGE_FIELDS)
 

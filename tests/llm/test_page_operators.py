@@ -7,7 +7,9 @@ import hashlib
 
 import pytest
 
+from slotscore.llm import warc_archive
 from slotscore.llm.main_text import main_texts
+from slotscore.llm.page_tree import PageTree
 from slotscore.llm.url_filter import judge_urls
 from slotscore.llm.warc_archive import archive_pages, read_records, split_records
 
@@ -30,6 +32,11 @@ def test_main_text(spark):
     assert got[60]["text"] == got[61]["text"] == ""
 
 
+def test_a_head_left_open_hides_no_text():
+    tree = PageTree("<title>t</title><head><meta name=x><link href=y><title>no</title><script>no</script><p>Shown<h1>Too</h1>")
+    assert tree.texts == ["Shown", "Too"]
+
+
 def test_main_text_learns_from_few_marked_pages(spark):
     rows = [(i, "u", page(i, f"<p>Something is said here at some length, again and again {i}.</p>")) for i in range(8)]
     rows += [(i, "u", f"<p>plain {i}</p></article>") for i in range(8, 2000)]
@@ -55,6 +62,15 @@ def test_archives_give_pages_back(spark, tmp_path):
             assert gzip.decompress(file.read(row["length"])).startswith(b"WARC/1.1\r\n")
 
 
+def test_large_payloads_are_read_in_small_batches(spark, tmp_path, monkeypatch):
+    rows = [(i, "u", f"{i} " * 20_000) for i in range(12)]
+    index = archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "warc"))
+    monkeypatch.setattr(warc_archive, "BATCH_BYTES", 100_000)
+    batches = list(warc_archive._read(iter(index.toArrow().combine_chunks().to_batches())))
+    assert max(sum(len(p) for p in b.column("payload").to_pylist()) for b in batches) < 200_000
+    assert {(r["page_id"], r["payload"].decode()) for b in batches for r in b.to_pylist()} == {(i, html) for i, _, html in rows}
+
+
 def test_a_cut_archive_is_an_error():
     with pytest.raises(ValueError, match="ends inside a record"):
         list(split_records(iter([b"WARC/1.1\r\nContent-Length: 9\r\n\r\nabc"])))

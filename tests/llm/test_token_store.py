@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from slotscore.llm.token_store import WordEncoder, checksums, read_tokens, write_tokens
+from slotscore.llm.token_store import LONGEST_CACHED, WordEncoder, checksums, read_tokens, write_tokens
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 pytestmark = pytest.mark.skipif(not os.path.exists(FILE), reason="no tokenizer files")
@@ -47,3 +47,21 @@ def test_empty_table(spark, tmp_path):
     path = str(tmp_path / "tokens")
     write_tokens(spark.createDataFrame([], "doc_id long, text string"), path, FILE)
     assert read_tokens(spark, path).count() == 0
+
+
+def test_long_words_are_not_remembered(encoders):
+    texts = ["中文" * 500 + str(i) for i in range(20)] + ["short words stay"]
+    for text, ids in zip(texts, encoders[0].encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == encoders[1].encode(text, add_special_tokens=False).ids
+    assert max(map(len, [*encoders[0].first, *encoders[0].later])) <= LONGEST_CACHED
+
+
+def test_rows_without_id_are_spread(spark, tmp_path):
+    path = str(tmp_path / "tokens")
+    rows = spark.range(4000).selectExpr("cast(null as long) as doc_id", "concat(id, ' words') as text")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_tokens(rows, path, FILE)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert spark.read.orc(path).select("shard").distinct().count() > 1
