@@ -2,52 +2,43 @@
 lines and reviews.
 
 Lines and reviews may arrive in any order and batching; a review may come
-before its order's lines or months after them.  The facts count distinct
-(order, keys[, extra], stars) rows of the lines-to-reviews left join.  With
-
-* L = the distinct (order, keys[, product]) of the lines,
-* R = the distinct (order, stars) of the reviews, and
-* O = the distinct orders that have a review,
-
-a group's count of distinct rows is |L| - |L join O| + |L join R| (an order
-without reviews keeps its one row with null stars; once it has reviews that
-row is replaced by one row per distinct star vector), and its star sums are
-the sums over L join R.  Every term is an append-only stream: streaming
-de-duplication and stream-stream inner joins emit each element or pair once,
-whatever the arrival order.  So the job is two Spark-native queries, with no
-Python per row or per order:
-
-1. the change query de-duplicates both inputs, joins them and appends signed
-   contribution rows (+1 for each line key and each pair, -1 for each line
-   key whose order has a review) to a change log, a Parquet folder written
-   exactly once by the file sink;
-2. the groups query reads the change log as a stream, keeps running sums per
-   fact group in Spark's state store (update mode), and each micro-batch
-   upserts the changed groups into the fact table, deleting groups left
-   without rows.  Upserts write absolute values, so a replayed micro-batch
-   gives the same table.
-
-Progress (source offsets and all state) lives in the checkpoint folder, so a
-stopped job resumes where it left off without counting a row twice.  The
-join and de-duplication state grows with the distinct lines and reviews
-(use the RocksDB state store at scale); one order's lines meet a new review
-in the join, whose output size is that of the change itself.  The option
-fact needs only the pairs of lines with tagged reviews.  The product
-fact's gate depends on every row of a product, so the stream keeps the
+before its order's lines or months after them.  Both inputs are read by one
+streaming query.  Each of its micro-batches
+
+1. keeps the scope's rows that arrived, narrowed to the columns that the fact
+   needs, in a Parquet folder of its own beside the checkpoint;
+2. finds the order dates they concern: those of the new lines, and those of
+   earlier lines whose order got a review;
+3. counts these days anew over all rows kept so far and upserts their groups
+   into the fact table.
+
+A group has one date, so the rows of other days never matter to it.  A counted
+day is one de-duplication of each input and one join, shared with the facts of
+a run, so a first micro-batch over all history costs about as much as such a
+run, and nothing is held in memory between micro-batches.  A later one reads the order ids
+of the kept lines to find the late reviews' days; trigger it every few minutes
+rather than every second when the history is long.
+
+Progress (source offsets and the kept rows) lives in the checkpoint folder, so
+a stopped job resumes where it left off.  A repeated micro-batch overwrites its
+own rows and counts the same totals, so no row is lost or counted twice.  The
+product fact's gate depends on every row of a product, so the stream keeps the
 pre-gate product rows and the gate is applied when the fact is read.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slotscore import config
 from slotscore.functions.scalars import recode_option, score_total
-from slotscore.functions.timeslots import decorate_keys
+from slotscore.functions.timeslots import decorate_keys, order_date
 from slotscore.operators.product_gate import gate_products
-from slotscore.plans.facts import COMPACT_KEYS, line_grain
+from slotscore.plans.facts import COMPACT_KEYS, option_grain, product_grain, slot_grain
 from slotscore.schemas import (
     KEYS,
     OPTION_FACT_SCHEMA,
@@ -62,30 +53,8 @@ from slotscore.sinks.parquet_table import ParquetFactTable
 KINDS = ("slot", "option", "product")
 FACT_SCHEMAS = {"slot": SLOT_FACT_SCHEMA, "option": OPTION_FACT_SCHEMA, "product": PRODUCT_FACT_SCHEMA}
 EXTRA_KEY = {"slot": None, "option": "score_option", "product": "product_name"}
-
-_KEY_TYPES = {
-    "branch_id": T.LongType(),
-    "branch_name": T.StringType(),
-    "brand_id": T.LongType(),
-    "brand_name": T.StringType(),
-    "date": T.DateType(),
-    "country": T.StringType(),
-    "slot_code": T.ByteType(),
-}
-
-
-def change_schema(kind: str) -> T.StructType:
-    """Columns of the change log of one fact."""
-    extra = [T.StructField(EXTRA_KEY[kind], T.StringType())] if EXTRA_KEY[kind] else []
-    return T.StructType(
-        [
-            *[T.StructField(k, _KEY_TYPES[k]) for k in COMPACT_KEYS],
-            *extra,
-            T.StructField("d_rows", T.LongType()),
-            T.StructField("d_orders", T.LongType()),
-            *[T.StructField(s, T.LongType()) for s in SCORES],
-        ]
-    )
+GRAINS = {"slot": slot_grain, "option": option_grain, "product": product_grain}
+LINE_KEYS = ("branch_id", "branch_name", "brand_id", "brand_name")
 
 
 def _extra(kind: str) -> list[str]:
@@ -95,19 +64,12 @@ def _extra(kind: str) -> list[str]:
 # ----------------------------------------------------------- change rows
 
 
-def distinct_line_keys(lines: DataFrame, kind: str, params: config.RunParams) -> DataFrame:
-    """L: distinct (order_id, compact keys[, product_name]) of the scope's
-    product lines, rows with a null key dropped."""
-    scoped = lines.where(
+def _scoped_lines(lines: DataFrame, params: config.RunParams) -> DataFrame:
+    return lines.where(
         (F.col("country") == F.lit(params.country))
         & (F.col("app") == F.lit(params.line_app))
         & (F.col("type") == F.lit(config.PRODUCT_LINE_TYPE))
     )
-    extra = ["product_name"] if kind == "product" else []
-    keyed = line_grain(scoped, extra=extra)
-    if kind == "option":
-        keyed = keyed.where(F.col("order_id").isNotNull())
-    return keyed.dropDuplicates(["order_id", *COMPACT_KEYS, *extra])
 
 
 def _scoped_reviews(reviews: DataFrame, params: config.RunParams) -> DataFrame:
@@ -119,35 +81,17 @@ def _scoped_reviews(reviews: DataFrame, params: config.RunParams) -> DataFrame:
 
 
 def change_rows(lines: DataFrame, reviews: DataFrame, kind: str, params: config.RunParams) -> DataFrame:
-    """Signed contribution rows whose sums per group are the fact's counts.
-
-    Works on streaming and static inputs alike; every operator is
-    append-only, so the change query runs in append mode.
-    """
-    keys = [*COMPACT_KEYS, *_extra(kind)]
-    line_keys = distinct_line_keys(lines, kind, params)
-    scoped = _scoped_reviews(reviews, params)
-
-    def signed(df: DataFrame, rows: int, orders, with_stars: bool) -> DataFrame:
-        counted = orders if isinstance(orders, F.Column) else F.lit(orders)
-        return df.select(
-            *keys,
-            F.lit(rows).cast("bigint").alias("d_rows"),
-            counted.cast("bigint").alias("d_orders"),
-            *[(F.coalesce(F.col(s), F.lit(0)) if with_stars else F.lit(0)).cast("bigint").alias(s) for s in SCORES],
-        )
-
-    if kind == "option":
-        tagged = scoped.select("order_id", recode_option(F.col("option")).alias("score_option"), *SCORES)
-        tagged = tagged.where(F.col("score_option").isNotNull()).dropDuplicates(["order_id", "score_option", *SCORES])
-        return signed(line_keys.join(tagged, on="order_id", how="inner"), 1, 1, True)
-
-    stars = scoped.select("order_id", *SCORES).dropDuplicates(["order_id", *SCORES])
-    reviewed = scoped.select("order_id").dropDuplicates(["order_id"])
-    every_line = signed(line_keys, 1, F.col("order_id").isNotNull(), False)
-    reviewed_lines = signed(line_keys.join(reviewed, on="order_id", how="inner"), -1, -1, False)
-    pairs = signed(line_keys.join(stars, on="order_id", how="inner"), 1, 1, True)
-    return every_line.unionByName(reviewed_lines).unionByName(pairs)
+    """Contribution rows whose sums per group are the fact's counts: one for
+    each distinct row at the fact's grain."""
+    scoped = _scoped_reviews(reviews, params).withColumn("score_option", recode_option(F.col("option")))
+    grain = GRAINS[kind](_scoped_lines(lines, params), scoped)
+    return grain.select(
+        *COMPACT_KEYS,
+        *_extra(kind),
+        F.lit(1).cast("bigint").alias("d_rows"),
+        F.col("order_id").isNotNull().cast("bigint").alias("d_orders"),
+        *[F.coalesce(F.col(s), F.lit(0)).cast("bigint").alias(s) for s in SCORES],
+    )
 
 
 def running_groups(changes: DataFrame, kind: str) -> DataFrame:
@@ -179,61 +123,32 @@ def upsert_groups(table: ParquetFactTable, changed: DataFrame, kind: str) -> Non
     table.upsert(changed, [*KEYS, *_extra(kind), "app"], present="present")
 
 
-# ------------------------------------------------------------ the queries
+# -------------------------------------------------------------- the query
 
 
-def start_change_query(
-    spark: SparkSession,
-    order_detail_path: str,
-    reviews_path: str,
-    change_log: str,
-    checkpoint: str,
-    kind: str,
-    params: config.RunParams,
-    *,
-    files_per_trigger: int | None = None,
-    available_now: bool = True,
-):
-    """Query 1: inputs to the change log (append mode, exactly-once file sink)."""
-    line_reader = spark.readStream.schema(ORDER_DETAIL_SCHEMA)
-    review_reader = spark.readStream.schema(REVIEWS_SCHEMA)
-    if files_per_trigger:
-        line_reader = line_reader.option("maxFilesPerTrigger", files_per_trigger)
-        review_reader = review_reader.option("maxFilesPerTrigger", files_per_trigger)
-    changes = change_rows(line_reader.parquet(order_detail_path), review_reader.parquet(reviews_path), kind, params)
-    writer = (
-        changes.writeStream.format("parquet")
-        .option("path", change_log)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+def arrived_rows(lines: DataFrame, reviews: DataFrame, params: config.RunParams) -> DataFrame:
+    """The scope's lines and reviews in one frame, told apart by ``source``."""
+    line_columns = ["order_id", "created_datetime", "country", "app", "type", *LINE_KEYS, "product_name"]
+    review_columns = ["order_id", "country", "app", "option", *SCORES]
+    return (
+        _scoped_lines(lines, params)
+        .select(F.lit("line").alias("source"), *line_columns)
+        .unionByName(
+            _scoped_reviews(reviews, params).select(F.lit("review").alias("source"), *review_columns),
+            allowMissingColumns=True,
+        )
     )
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def start_group_query(
-    spark: SparkSession,
-    change_log: str,
-    table_path: str,
-    checkpoint: str,
-    kind: str,
-    params: config.RunParams,
-    *,
-    available_now: bool = True,
-    period: str = "day",
-):
-    """Query 2: change log to running group totals, upserted into the table."""
-    groups = running_groups(spark.readStream.schema(change_schema(kind)).parquet(change_log), kind)
-    table = ParquetFactTable(spark, table_path, FACT_SCHEMAS[kind], period)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_groups(table, decorated_groups(batch, kind, params.app_tag), kind)
-
-    writer = (
-        groups.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-    )
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+def concerned_days(lines: DataFrame, reviews: DataFrame, batch_id: int) -> list[dt.date]:
+    """Order dates of a micro-batch's lines and of the earlier lines that its
+    reviews belong to: at most one per calendar day."""
+    day = order_date("created_datetime").alias("date")
+    new = lines.where(F.col("batch") == batch_id).select(day)
+    reviewed = reviews.where(F.col("batch") == batch_id).select("order_id").distinct()
+    earlier = lines.where(F.col("batch") < batch_id).select("order_id", day)
+    days = new.union(earlier.join(reviewed, "order_id", "left_semi").select("date")).distinct()
+    return [r["date"] for r in days.where(F.col("date").isNotNull()).collect()]
 
 
 def start_fact_stream(
@@ -249,43 +164,37 @@ def start_fact_stream(
     available_now: bool = True,
     period: str = "day",
 ) -> list:
-    """Run the streaming job of one fact; returns its two StreamingQuery objects.
+    """Run the streaming job of one fact; returns its StreamingQuery objects.
 
-    The change log is kept beside the table (``<table>_changes``).  With
-    ``available_now`` the job processes what has arrived and stops (a
-    scheduled catch-up: the change query runs to its end, then the group
-    query); otherwise both queries keep running and pick up new files.  The
-    table is partitioned by day by default, so a micro-batch rewrites only
+    With ``available_now`` the job processes what has arrived and stops (a
+    scheduled catch-up); otherwise it keeps running and picks up new files.
+    The table is partitioned by day by default, so a micro-batch rewrites only
     the days whose groups changed.
     """
     if kind not in KINDS:
         raise ValueError(f"unknown fact {kind!r}")
     params = params or config.RunParams()
-    change_log = f"{table_path.rstrip('/')}_changes"
-    first = start_change_query(
-        spark,
-        order_detail_path,
-        reviews_path,
-        change_log,
-        f"{checkpoint}/changes",
-        kind,
-        params,
-        files_per_trigger=files_per_trigger,
-        available_now=available_now,
-    )
-    if available_now:
-        first.awaitTermination()
-    second = start_group_query(
-        spark,
-        change_log,
-        table_path,
-        f"{checkpoint}/groups",
-        kind,
-        params,
-        available_now=available_now,
-        period=period,
-    )
-    return [first, second]
+    line_reader = spark.readStream.schema(ORDER_DETAIL_SCHEMA)
+    review_reader = spark.readStream.schema(REVIEWS_SCHEMA)
+    if files_per_trigger:
+        line_reader = line_reader.option("maxFilesPerTrigger", files_per_trigger)
+        review_reader = review_reader.option("maxFilesPerTrigger", files_per_trigger)
+    arrived = arrived_rows(line_reader.parquet(order_detail_path), review_reader.parquet(reviews_path), params)
+    table = ParquetFactTable(spark, table_path, FACT_SCHEMAS[kind], period)
+    kept = f"{checkpoint}/rows"
+    kept_schema = T.StructType([*arrived.schema.fields, T.StructField("batch", T.LongType())])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{kept}/batch={batch_id}")
+        rows = spark.read.schema(kept_schema).parquet(kept)
+        lines, reviews = rows.where("source = 'line'"), rows.where("source = 'review'")
+        days = concerned_days(lines, reviews, batch_id)
+        if days:
+            changes = change_rows(lines.where(order_date("created_datetime").isin(*days)), reviews, kind, params)
+            upsert_groups(table, decorated_groups(running_groups(changes, kind), kind, params.app_tag), kind)
+
+    writer = arrived.writeStream.option("checkpointLocation", f"{checkpoint}/progress").foreachBatch(write_batch)
+    return [(writer.trigger(availableNow=True) if available_now else writer).start()]
 
 
 def read_fact(

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from builders import line, review, write_folder
 from conftest import assert_same_rows, data_dir
 from slotscore import config
 from slotscore.plans import catalog
@@ -84,3 +85,22 @@ def test_change_rows_sum_to_the_fact(spark, kind):
     if kind == "product":
         got = got.select(*expected.columns)
     assert_same_rows(got.toPandas(), expected.toPandas())
+
+
+def test_no_rows_stay_in_memory_between_batches(spark, tmp_path):
+    """Arrived rows are kept in files, where late reviews find their orders."""
+    table, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
+
+    def run(name, lines, reviews):
+        write_folder(spark, tmp_path / "in" / name, lines, reviews)
+        inputs = [f"{tmp_path}/in/*/{t}.parquet" for t in ("order_detail", "reviews")]
+        for query in fact_streams.start_fact_stream(spark, *inputs, table, checkpoint, "slot"):
+            query.awaitTermination()
+            assert query.lastProgress["stateOperators"] == []
+        rows = fact_streams.read_fact(spark, table, "slot").orderBy("date").collect()
+        return [(r["date"].day, r["n_orders"], r["score_2"], r["score_5"]) for r in rows]
+
+    lines = [line(1, "2024-01-05 12:00:00", "Burger"), line(2, "2024-01-08 12:00:00", "Fries")]
+    assert run("first", lines, [review(3, 5, None)]) == [(5, 1, 0, 0), (8, 1, 0, 0)]
+    late = [review(1, 2, None), review(1, 5, None)]
+    assert run("second", [line(3, "2024-01-09 12:00:00", "Fries")], late) == [(5, 2, 1, 1), (8, 1, 0, 0), (9, 1, 0, 1)]
