@@ -158,9 +158,12 @@ class ParquetFactTable:
 
     def _publish(self, staged: DataFrame, items, *, dynamic: bool) -> None:
         """Overwrite the scope folder (or the table) from staged rows:
-        every partition under it, or with ``dynamic`` only those present."""
+        every partition under it, or with ``dynamic`` only those present.
+
+        Staged files hold one partition each, so they are written on as they
+        are read, without another shuffle."""
         rest = [c for c in self.partition_columns if c not in dict(items)]
-        writer = _partitioned_write(staged.drop(*[c for c, _ in items]), rest).mode("overwrite")
+        writer = staged.drop(*[c for c, _ in items]).write.partitionBy(*rest).mode("overwrite")
         writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         writer.parquet(self._scope_path(items))
 
@@ -268,7 +271,7 @@ class ParquetFactTable:
         """Add the batch's rows; nothing stored is removed."""
         self.recover()
         staged = self._stage(batch, [], "append")
-        _partitioned_write(staged, self.partition_columns).mode("append").parquet(self.path)
+        staged.write.partitionBy(*self.partition_columns).mode("append").parquet(self.path)
         return self.visible(staged)
 
     def refresh_from_date(self, batch: DataFrame, scope: Mapping[str, str] | None = None) -> DataFrame:
@@ -349,5 +352,5 @@ def seed_table(table: ParquetFactTable, rows: DataFrame) -> ParquetFactTable:
     """Store ``rows`` (for example an exported fact table) as the table's
     whole content, in the table layout."""
     typed = table._with_period(cast_to_schema(rows, table.schema))
-    table._publish(typed, [], dynamic=False)
+    table._publish(typed.hint("rebalance", *table.partition_columns), [], dynamic=False)
     return table

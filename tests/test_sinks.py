@@ -187,3 +187,15 @@ def test_emptied_periods_take_one_write(spark, tmp_path):
         assert _content(t) == [("AR", 1, 2, 2)]
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert jobs[0] == jobs[1]
+
+
+def test_staged_rows_are_published_without_a_shuffle(spark, table):
+    note = {"scope": [], "folders": [table._staging_path([], "batch")], "dynamic": True}
+    table._write_staged(table._with_period(_batch(spark, OLD + NEW)), note["folders"][0])
+    spark.sparkContext.setJobGroup("publish", "publish")
+    table._finish(note)
+    spark.sparkContext.setJobGroup("other", "other")
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup("publish")]
+    assert jobs and all(len(j.stageIds) == 1 for j in jobs)
+    assert _content(table) == sorted((r[5], r[4].month, r[4].day, r[12]) for r in OLD + NEW)
