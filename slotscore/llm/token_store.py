@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 END_ID = 2
 # About 250 bytes each in every Python worker.
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 300_000
 # A longer part, as in a text without spaces, is not remembered.
 LONGEST_CACHED = 48
 STRIPE_BYTES = 32 << 20
@@ -56,7 +57,8 @@ class WordEncoder:
         """Encode the words not yet known; returns those too long to remember."""
         new = list(words.difference(known))
         encoded = self.tokenizer.encode_batch_fast([lead + w for w in new], add_special_tokens=False)
-        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
+        for word, ids in zip(new, (e.ids for e in encoded), strict=True):
+            known[word] = pack(f"<{len(ids)}I", *ids)
         return [w for w in new if len(w) > LONGEST_CACHED]
 
     def encode(self, texts: list[str]) -> list[bytes]:

@@ -65,3 +65,13 @@ def test_rows_without_id_are_spread(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert spark.read.orc(path).select("shard").distinct().count() > 1
+
+
+def test_rare_words_do_not_fill_the_memory(encoders):
+    """Texts full of words that never come again, made up for the test."""
+    encoder = WordEncoder(open(FILE, encoding="utf-8").read())
+    for start in range(0, 500_000, 50_000):
+        text = " ".join(f"w{i:x}" for i in range(start, start + 50_000))
+        ids = encoder.encode([text])[0]
+        assert len(encoder.first) + len(encoder.later) <= 400_000
+    assert np.frombuffer(ids, "<u4").tolist() == encoders[1].encode(text, add_special_tokens=False).ids
